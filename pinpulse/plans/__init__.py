@@ -3,3 +3,20 @@
 ``data_dir`` is the folder holding the raw Parquet tables (one per feed plus
 ``chunk_files``).  Optional keyword arguments expose the detectors' settings.
 """
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """Reference SQL (DuckDB dialect) stating what query ``name`` returns.
+
+    The SQL reads the raw tables under their own names and is used by the
+    tests to check the Spark jobs on small inputs.
+    """
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
+    folder = resources.files(__package__).joinpath("sql")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
