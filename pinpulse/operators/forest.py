@@ -11,7 +11,7 @@ number, row key, node number), never of partitioning or row order:
   filter, so the sample stays exact.
 * Growth: one ``applyInPandas`` task per tree.  At each node a random
   non-constant feature and a uniform split between its minimum and maximum
-  are drawn from a generator seeded by (seed, tree, node).  Nodes are
+  are drawn from a hash of (seed, tree, node) (see ``itree``).  Nodes are
   numbered as a heap (root 1, children 2i and 2i + 1); growth stops at one
   row, identical rows or depth ceil(log2 psi).
 * Scoring: the forest is at most trees x (2 psi - 1) nodes, so it is gathered
@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-EULER_GAMMA = 0.5772156649015329
+from pinpulse.operators.itree import average_path_length, grow_and_route
+
 INT64_MIN = -(2**63)
 
 NODE_SCHEMA = T.StructType(
@@ -49,18 +50,6 @@ NODE_SCHEMA = T.StructType(
 )
 
 
-def average_path_length(m) -> np.ndarray:
-    """c(m): the mean path length of an unsuccessful search in a BST of m rows."""
-    m = np.asarray(m, dtype=np.float64)
-    out = np.zeros_like(m)
-    two = m == 2
-    big = m > 2
-    out[two] = 1.0
-    mb = m[big]
-    out[big] = 2.0 * (np.log(mb - 1.0) + EULER_GAMMA) - 2.0 * (mb - 1.0) / mb
-    return out
-
-
 def depth_limit(sample_size: int) -> int:
     return int(math.ceil(math.log2(max(sample_size, 2))))
 
@@ -72,37 +61,9 @@ def hash_threshold(p: float) -> int | None:
     return INT64_MIN + int(p * 2.0**64)
 
 
-def grow_tree(X: np.ndarray, seed: int, tree: int, max_depth: int, root: int = 1, root_depth: int = 0):
-    """Grow one isolation tree on the rows of X; returns node tuples.
-
-    Each tuple is (node, depth, feature, split, size, leaf).  ``root`` and
-    ``root_depth`` let a subtree continue a tree whose upper levels were
-    grown elsewhere.
-    """
-    nodes = []
-    stack = [(root, root_depth, np.arange(X.shape[0]))]
-    while stack:
-        node, depth, idx = stack.pop()
-        size = idx.size
-        if size <= 1 or depth >= max_depth:
-            nodes.append((node, depth, -1, None, size, True))
-            continue
-        sub = X[idx]
-        lo = sub.min(axis=0)
-        hi = sub.max(axis=0)
-        varying = np.flatnonzero(hi > lo)
-        if varying.size == 0:
-            nodes.append((node, depth, -1, None, size, True))
-            continue
-        rng = np.random.default_rng([seed, tree, node])
-        f = int(varying[rng.integers(varying.size)])
-        split = float(rng.uniform(lo[f], hi[f]))
-        if not (lo[f] <= split < hi[f]):
-            split = float(lo[f])
-        nodes.append((node, depth, f, split, size, False))
-        go_left = sub[:, f] <= split
-        stack.append((2 * node + 1, depth + 1, idx[~go_left]))
-        stack.append((2 * node, depth + 1, idx[go_left]))
+def grow_tree(X: np.ndarray, seed: int, tree: int, max_depth: int):
+    """Grow one isolation tree on every row of X; returns its node tuples."""
+    _, nodes = grow_and_route(X, np.ones(X.shape[0], dtype=bool), seed, tree, max_depth, record=True)
     return nodes
 
 
