@@ -96,6 +96,7 @@ class FixedForest:
         """A pandas UDF: struct of the model inputs -> anomaly confidence."""
         feat, split, plen = self.arrays()
         norm = float(average_path_length([self.sample_size])[0])
+        ratio = plen / norm if norm > 0.0 else plen
         max_depth = self.max_depth
         trees = self.trees
 
@@ -118,8 +119,8 @@ class FixedForest:
                     xv = X[rows, np.where(inner, f, 0)]
                     right = (xv > st[idx]).astype(np.int64)
                     idx = np.where(inner, 2 * idx + right, idx)
-                total += plen[t][idx]
-            return pd.Series(np.power(2.0, -(total / trees) / norm))
+                total += ratio[t][idx]
+            return pd.Series(np.power(2.0, -total / trees))
 
         return forest_confidence
 

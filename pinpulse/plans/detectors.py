@@ -205,7 +205,9 @@ GHOST_EXTENDED_COLUMNS = [
     "deviation_7d", "is_weekend", "infant_ratio", "velocity",
     "anomaly_score", "anomaly_confidence", "risk_level", "fraud_type",
 ]
-SUSPICIOUS_FIRST = [F.desc("anomaly_confidence"), *DAILY_KEY]
+def suspicious_first() -> list:
+    """Most suspicious first; ties in key order."""
+    return [F.desc("anomaly_confidence"), *DAILY_KEY]
 
 
 def profile_run(spark: SparkSession, data_dir: str, profile: str = "base") -> ForestRun:
@@ -220,12 +222,12 @@ def flagged_days(run: ForestRun, profile: str = "base") -> DataFrame:
 
 def ghost_villages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual postal-code enrolment days, ranked, tiered and typed (base profile)."""
-    return flagged_days(profile_run(spark, data_dir, "base")).orderBy(*SUSPICIOUS_FIRST)
+    return flagged_days(profile_run(spark, data_dir, "base")).orderBy(*suspicious_first())
 
 
 def ghost_villages_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual enrolment days under the extended profile."""
-    return flagged_days(profile_run(spark, data_dir, "extended"), "extended").orderBy(*SUSPICIOUS_FIRST)
+    return flagged_days(profile_run(spark, data_dir, "extended"), "extended").orderBy(*suspicious_first())
 
 
 def scores_of(run: ForestRun) -> DataFrame:
