@@ -62,7 +62,11 @@ def run_detector(
     reports and types on unscaled values).
     """
     inputs = tuple(inputs or settings.features)
-    feats = durable(features)
+    # Fitting and scoring are CPU-bound per row; spread the rows evenly over
+    # the cluster's cores (the upstream window is hash-partitioned by postal
+    # code, where a shared placeholder code makes one partition large).
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    feats = durable(features.repartition(max(2, cores)))
     n = feats.count()
     if isinstance(settings.max_samples, float) and settings.max_samples < 1.0:
         from pinpulse.operators.fractional_forest import fit_and_score_fractional

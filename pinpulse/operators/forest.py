@@ -147,20 +147,19 @@ def _tree_grower(features: Sequence[str], keys: Sequence[str], seed: int, sample
 def sample_candidates(
     df: DataFrame, keys: Sequence[str], features: Sequence[str], trees: int, seed: int, p: float
 ) -> DataFrame:
-    """(tree, h, key, features) for rows whose hash for that tree passes the filter."""
-    thr = hash_threshold(p)
-    key_cols = [F.col(k) for k in keys]
-
-    def pair(t: Column) -> Column:
-        return F.struct(t.alias("tree"), F.xxhash64(F.lit(seed), t, *key_cols).alias("h"))
+    """(tree, h, key, features) for rows whose hash for that tree passes the filter.
 
-    pairs = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), pair)
+    Each row is paired with every tree number by a generator, and the
+    per-tree hash and filter are plain projections, so the whole step stays
+    in one generated-code stage and only the few survivors are shuffled.
+    """
+    thr = hash_threshold(p)
+    h = F.xxhash64(F.lit(seed), F.col("tree"), *[F.col(k) for k in keys])
+    pairs = df.select(*keys, *features, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    cand = pairs.withColumn("h", h)
     if thr is not None:
-        pairs = F.filter(pairs, lambda s: s["h"] < F.lit(thr))
-    return (
-        df.select(*keys, *features, F.explode(pairs).alias("s"))
-        .select(F.col("s.tree").alias("tree"), F.col("s.h").alias("h"), *keys, *features)
-    )
+        cand = cand.where(F.col("h") < F.lit(thr))
+    return cand.select("tree", "h", *keys, *features)
 
 
 def fit_fixed_forest(

@@ -75,12 +75,27 @@ def _fixed(x: np.ndarray) -> np.ndarray:
     return np.rint(x * FIXED_POINT).astype(np.int64)
 
 
-def _whole_tree_batch(inputs: Sequence[str], trees: int, batches: int, fraction: float, seed: int):
+def spread_keys(spark, n: int) -> list[int]:
+    """n BIGINT keys that Spark's hash partitioning into n partitions keeps apart."""
+    found = (
+        spark.range(0, 64 * n)
+        .select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
+        .groupBy("p")
+        .agg(F.min("id").alias("id"))
+        .orderBy("p")
+        .collect()
+    )
+    keys = [int(r["id"]) for r in found]
+    if len(keys) < n:
+        keys += [k for k in range(64 * n, 64 * n + n - len(keys))]
+    return keys
+
+
+def _whole_tree_batch(inputs: Sequence[str], trees: int, batches: int, fraction: float, seed: int, batch_of: dict):
     cols = list(inputs)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        batch = int(pdf["tb"].iloc[0])
-        pdf = pdf.sort_values("rid", kind="mergesort")
+        batch = batch_of[int(pdf["tb"].iloc[0])]
         X = pdf[cols].to_numpy(dtype=np.float64)
         h0 = pdf["h0"].to_numpy(dtype=np.int64)
         n = X.shape[0]
@@ -89,7 +104,7 @@ def _whole_tree_batch(inputs: Sequence[str], trees: int, batches: int, fraction:
         for t in range(batch, trees, batches):
             key = hash64(h0, t, 11)
             ins = np.zeros(n, dtype=bool)
-            ins[np.lexsort((pdf["rid"].to_numpy(), key))[:psi]] = True
+            ins[np.argpartition(key, psi - 1)[:psi] if psi < n else slice(None)] = True
             plen, _ = grow_and_route(X, ins, seed, t, depth_limit(psi))
             total += _fixed(_ratio(plen, psi))
         return pd.DataFrame({"rid": pdf["rid"].to_numpy(), "score": total})
@@ -291,12 +306,17 @@ def fit_and_score_fractional(
     if psi <= row_budget:
         model = FractionalModel(trees, fraction, seed, n, "whole_trees", {t: psi for t in range(trees)})
         nb = batches or max(1, min(trees, spark.sparkContext.defaultParallelism))
-        # One partition per tree batch: a range split on the batch number keeps
-        # adaptive execution from folding the (Python-heavy) batches together.
+        # One partition per tree batch: batch keys are picked so that Spark's
+        # hash partitioning sends each to its own partition, and a fixed
+        # partition count keeps adaptive execution from folding batches together.
+        keys_by_batch = spread_keys(spark, nb)
+        batch_of = {k: b for b, k in enumerate(keys_by_batch)}
         replicated = base.select(
-            F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("tb"), "rid", "h0", *inputs
-        ).repartitionByRange(nb, "tb")
-        parts = replicated.groupBy("tb").applyInPandas(_whole_tree_batch(inputs, trees, nb, fraction, seed), score_schema)
+            F.explode(F.array(*[F.lit(k).cast("bigint") for k in keys_by_batch])).alias("tb"), "rid", "h0", *inputs
+        ).repartition(nb, "tb")
+        parts = replicated.groupBy("tb").applyInPandas(
+            _whole_tree_batch(inputs, trees, nb, fraction, seed, batch_of), score_schema
+        )
     else:
         model = FractionalModel(trees, fraction, seed, n, "upper_levels")
         _grow_upper(base, inputs, model, row_budget)

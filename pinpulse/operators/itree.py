@@ -142,24 +142,23 @@ def grow(Xs: np.ndarray, seed: int, tree: int, max_depth: int, root: int = 1, ro
         feature, value = choose_splits(seed, tree, nodes[split], lo[split], hi[split])
         k_split = feature.size
         parts.append((nodes[split], np.full(k_split, depth), feature, value, size[split], np.zeros(k_split, dtype=bool)))
-        any_leaf = bool(leaf_row.any())
-        moving = ~leaf_row
-        g = (np.cumsum(split) - 1)[seg[moving] if any_leaf else seg]
+        if leaf_row.any():
+            moving = np.flatnonzero(~leaf_row)
+            g = (np.cumsum(split) - 1)[seg[moving]]
+        else:
+            moving = None
+            g = (np.cumsum(split) - 1)[seg]
         fsel = feature[g]
-        moved = [c[moving] for c in cols] if any_leaf else cols
         x = np.empty(g.size, dtype=np.float64)
-        for j in range(nf):
-            pick = fsel == j
-            x[pick] = moved[j][pick]
+        for j in np.unique(fsel):
+            sel = np.flatnonzero(fsel == j)
+            x[sel] = cols[j][sel if moving is None else moving[sel]]
         right = x > value[g]
         pos, first, n_left = _partition(right, g)
-        new_perm = np.empty(g.size, dtype=np.int64)
-        new_perm[pos] = perm[moving] if any_leaf else perm
-        perm = new_perm
-        for j in range(nf):
-            c = np.empty(g.size, dtype=np.float64)
-            c[pos] = moved[j]
-            cols[j] = c
+        src = np.empty(g.size, dtype=np.int64)
+        src[pos] = np.arange(g.size) if moving is None else moving
+        perm = perm[src]
+        cols = [c[src] for c in cols]
         parents = nodes[split]
         starts = np.column_stack((first, first + n_left)).ravel()
         nodes = np.column_stack((2 * parents, 2 * parents + 1)).ravel()
