@@ -68,7 +68,7 @@ def keys_present() -> F.Column:
     return F.col("state").isNotNull() & F.col("district").isNotNull() & F.col("pincode").isNotNull()
 
 
-def daily_sums(typed: DataFrame, feed: str) -> DataFrame:
+def daily_sums(typed: DataFrame, feed: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Sum a feed's counts per postal code, day and place (null cells as 0).
 
     Lines without a valid day, or with a null state, district or postal
@@ -77,13 +77,20 @@ def daily_sums(typed: DataFrame, feed: str) -> DataFrame:
     """
     measures = FEED_MEASURES[feed]
     kept = typed.where(F.col("date").isNotNull() & keys_present())
-    sums = kept.groupBy(*DAILY_KEY).agg(
-        *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(m) for m in measures]
+    sums = kept.groupBy(*extra, *DAILY_KEY).agg(
+        *[F.sum(F.coalesce(F.col(m), F.lit(0))).cast("bigint").alias(m) for m in measures]
     )
-    if feed == "enrolment":
-        total = sum((F.col(m) for m in measures[1:]), F.col(measures[0]))
-        return sums.select(*DAILY_KEY, total.alias("total_enrolment"), *measures)
-    return sums.select(*DAILY_KEY, *measures)
+    return with_total(sums.select(*extra, *DAILY_KEY, *measures), feed)
+
+
+def with_total(sums: DataFrame, feed: str) -> DataFrame:
+    """Put ``total_enrolment`` (the sum of the age bands) before the enrolment counts."""
+    if feed != "enrolment":
+        return sums
+    measures = FEED_MEASURES[feed]
+    total = sum((F.col(m) for m in measures[1:]), F.col(measures[0]))
+    front = [c for c in sums.columns if c not in measures]
+    return sums.select(*front, total.alias("total_enrolment"), *measures)
 
 
 def dated_lines(typed: DataFrame, feed: str) -> DataFrame:
