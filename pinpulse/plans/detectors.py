@@ -296,3 +296,27 @@ def reproducibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     a = only_first.first()[0]
     b = only_second.first()[0]
     return spark.createDataFrame([(a, b)], "rows_only_in_first bigint, rows_only_in_second bigint")
+
+
+def forest_fractional_model(spark: SparkSession, data_dir: str, row_budget: int | None = None) -> DataFrame:
+    """Fit the extended forest (150 trees, 80% of the rows each) and score every row.
+
+    Trees whose sample fits ``row_budget`` rows grow whole in one task per
+    tree batch; larger ones grow their upper levels in Spark, level by level,
+    until every open node fits the budget, and finish as subtrees in tasks.
+    Output: each day's key, its confidence, and the plan the fit used.
+    """
+    from pinpulse.operators.fractional_forest import ROW_BUDGET, fit_and_score_fractional
+
+    feats = FT.with_standardized(FT.enrolment_features_extended(clean_enrolment(spark, data_dir)), EXTENDED_FOREST.features)
+    inputs = tuple("z_" + c for c in EXTENDED_FOREST.features)
+    scored, model = fit_and_score_fractional(
+        feats, inputs, DAILY_KEY, EXTENDED_FOREST.trees, float(EXTENDED_FOREST.max_samples), EXTENDED_FOREST.seed,
+        row_budget=row_budget or ROW_BUDGET,
+    )
+    return scored.select(
+        *DAILY_KEY,
+        "anomaly_confidence",
+        F.lit(model.plan).alias("plan"),
+        F.lit(model.trees).alias("trees"),
+    )
