@@ -2,9 +2,10 @@
 
 Each postal code's cleaned rows form one series, ordered by date, state and
 district (unique within a code).  Baselines are trailing *row* frames that
-include the current row: the data has gaps, and days are not filled in.  Both
-frames and the lag share one window partitioning, so Spark plans them as one
-shuffle and one Window node.
+include the current row: the data has gaps, and days are not filled in.  A
+code shared by many offices can hold a large share of all rows, so series are
+windowed in fixed-size blocks with a halo (``trailing_frames``); both frames
+and the lag share one window node.
 """
 
 from __future__ import annotations
@@ -20,16 +21,79 @@ from pinpulse.functions.ratios import plus_one_ratio
 ENROLMENT_COUNTS = ("total_enrolment", *FEED_MEASURES["enrolment"])
 
 
-def series_window(rows: int | None = None) -> Window:
-    w = Window.partitionBy("pincode").orderBy("date", "state", "district")
-    return w.rowsBetween(-(rows - 1), 0) if rows else w
+# Rows per window block.  A long series (a postal code shared by many
+# offices) is cut into blocks of this many rows, so no window task holds more
+# than a block plus its halo, however the rows are distributed over codes.
+BLOCK_ROWS = 50_000
 
 
-def with_baselines(clean: DataFrame) -> DataFrame:
+def series_positions(df: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_pos``, each row's 0-based position in its series ordered by ``order``.
+
+    Positions come from two bounded windows: per-series running counts over
+    the distinct values of the first order column (days), and ranks within a
+    (series, day) group (places on that day).
+    """
+    first, rest = order[0], list(order[1:])
+    per_day = df.groupBy(*series, first).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*series).orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_day.select(*series, first, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*series, first).orderBy(*rest) if rest else Window.partitionBy(*series, first).orderBy(first)
+    ranked = df.withColumn("_k", F.row_number().over(within) - 1)
+    return ranked.join(starts, [*series, first], "inner").withColumn("_pos", F.col("_start") + F.col("_k")).drop(
+        "_start", "_k"
+    )
+
+
+def trailing_frames(
+    df: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    means: dict[str, int],
+    lag_name: str | None = None,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Exact trailing ROWS-frame means (and a one-row lag) over long series.
+
+    ``means`` maps an output name to a frame length in rows (the row and up
+    to length - 1 before it).  Each series is cut into blocks of
+    ``block_rows`` rows; the last rows of a block are also sent to the next
+    block as a halo, so every frame is complete inside one block and no
+    window partition grows with the series.
+    """
+    halo = max([*means.values(), 2]) - 1
+    if block_rows <= halo:
+        raise ValueError("block_rows must exceed the longest frame")
+    pos = series_positions(df, series, order)
+    block = F.floor(F.col("_pos") / F.lit(block_rows)).cast("long")
+    copies = F.when(
+        F.pmod(F.col("_pos"), F.lit(block_rows)) >= F.lit(block_rows - halo), F.array(block, block + 1)
+    ).otherwise(F.array(block))
+    spread = pos.withColumn("_home", block).withColumn("_blk", F.explode(copies))
+    w = Window.partitionBy(*series, "_blk").orderBy("_pos")
+    x = F.col(value).cast("double")
+    out = spread
+    for name, rows in means.items():
+        out = out.withColumn(name, F.avg(x).over(w.rowsBetween(-(rows - 1), 0)))
+    if lag_name:
+        out = out.withColumn(lag_name, F.lag(F.col(value)).over(w))
+    return out.where(F.col("_blk") == F.col("_home")).drop("_pos", "_home", "_blk")
+
+
+SERIES = ("pincode",)
+SERIES_ORDER = ("date", "state", "district")
+
+
+def with_baselines(clean: DataFrame, lag_name: str | None = None) -> DataFrame:
     """Add ``rolling_avg_7d`` and ``rolling_avg_30d`` (means over trailing rows)."""
-    total = F.col("total_enrolment").cast("double")
-    return clean.withColumn("rolling_avg_7d", F.avg(total).over(series_window(BASELINE_ROWS))).withColumn(
-        "rolling_avg_30d", F.avg(total).over(series_window(LONG_BASELINE_ROWS))
+    return trailing_frames(
+        clean,
+        SERIES,
+        SERIES_ORDER,
+        "total_enrolment",
+        {"rolling_avg_7d": BASELINE_ROWS, "rolling_avg_30d": LONG_BASELINE_ROWS},
+        lag_name=lag_name,
     )
 
 
@@ -72,10 +136,10 @@ def enrolment_features_extended(clean: DataFrame) -> DataFrame:
     velocity is the change of the total from the code's previous row, 0 on
     its first row.
     """
-    b = with_baselines(clean)
+    b = with_baselines(clean, lag_name="_prev")
     r = ratio_features()
     total = F.col("total_enrolment").cast("double")
-    prev = F.lag("total_enrolment").over(series_window())
+    prev = F.col("_prev")
     return b.select(
         *DAILY_KEY,
         *ENROLMENT_COUNTS,

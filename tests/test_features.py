@@ -45,3 +45,34 @@ def test_standardize(spark):
     rows = standardize(df, ["a", "b"], keep=()).collect()
     assert [round(r.a, 6) for r in rows] == [-1.224745, 0.0, 1.224745]
     assert [r.b for r in rows] == [0.0, 0.0, 0.0]
+
+
+def test_block_split_windows_match_plain_windows(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from pinpulse.operators.features import trailing_frames
+
+    rnd = random.Random(4)
+    rows = []
+    for code, n in (("hot", 700), ("mid", 45), ("one", 1)):
+        for i in range(n):
+            rows.append((dt.date(2025, 3, 1) + dt.timedelta(days=i // 9), code, "S", f"D{i % 9}", rnd.randint(-3, 50), 0, 0, 0))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = trailing_frames(df, ["pincode"], ["date", "state", "district"], "total_enrolment", {"a7": 7, "a30": 30}, "prev", block_rows=31)
+    w = Window.partitionBy("pincode").orderBy("date", "state", "district")
+    want = df.select(
+        "*",
+        F.avg(F.col("total_enrolment").cast("double")).over(w.rowsBetween(-6, 0)).alias("a7"),
+        F.avg(F.col("total_enrolment").cast("double")).over(w.rowsBetween(-29, 0)).alias("a30"),
+        F.lag("total_enrolment").over(w).alias("prev"),
+    )
+    cols = want.columns
+    a = sorted(tuple(r) for r in got.select(*cols).collect())
+    b = sorted(tuple(r) for r in want.collect())
+    assert len(a) == len(b) == 746
+    for x, y in zip(a, b):
+        assert x[:8] == y[:8] and x[10] == y[10]
+        assert x[8] == pytest.approx(y[8]) and x[9] == pytest.approx(y[9])
