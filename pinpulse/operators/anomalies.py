@@ -27,6 +27,17 @@ class ForestRun:
     cut_critical: float | None = None
 
 
+def spread(features: DataFrame) -> DataFrame:
+    """Checkpoint the model inputs, spread evenly over the cluster's cores.
+
+    Fitting and scoring are CPU-bound per row, and the upstream windows are
+    partitioned by postal code, so rows are dealt round-robin before they are
+    materialised; later stages read the checkpoint instead of the plan.
+    """
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    return durable(features.repartition(max(2, cores)))
+
+
 def label_anomalies(scored: DataFrame, cut: float | None) -> DataFrame:
     """anomaly_score -1 when the confidence is strictly above the cut, else 1."""
     flag = F.col("anomaly_confidence") > F.lit(cut) if cut is not None else F.lit(False)
@@ -54,19 +65,17 @@ def run_detector(
     settings: ForestSettings,
     profile: str,
     inputs: tuple[str, ...] | None = None,
+    materialized: bool = False,
 ) -> ForestRun:
     """Fit the profile's forest, score every row, cut at the contamination rate.
 
     ``inputs`` names the columns the forest sees, when they differ from the
     reported features (the extended profile fits on scaled copies but
-    reports and types on unscaled values).
+    reports and types on unscaled values).  ``materialized`` says the
+    features are already a spread, checkpointed table (see ``spread``).
     """
     inputs = tuple(inputs or settings.features)
-    # Fitting and scoring are CPU-bound per row; spread the rows evenly over
-    # the cluster's cores (the upstream window is hash-partitioned by postal
-    # code, where a shared placeholder code makes one partition large).
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    feats = durable(features.repartition(max(2, cores)))
+    feats = features if materialized else spread(features)
     n = feats.count()
     if isinstance(settings.max_samples, float) and settings.max_samples < 1.0:
         from pinpulse.operators.fractional_forest import fit_and_score_fractional

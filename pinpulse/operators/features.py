@@ -155,35 +155,32 @@ def enrolment_features_extended(clean: DataFrame) -> DataFrame:
     )
 
 
+def scaling_stats(df: DataFrame, columns: Sequence[str]) -> list[tuple[float | None, float | None]]:
+    """(mean, population sd) of each column, from one aggregate job (one small row)."""
+    row = df.agg(
+        *[F.avg(F.col(c).cast("double")).alias(f"m_{i}") for i, c in enumerate(columns)],
+        *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{i}") for i, c in enumerate(columns)],
+    ).first()
+    return [(row[f"m_{i}"], row[f"s_{i}"]) for i in range(len(columns))]
+
+
+def _scaled(c: str, mean: float | None, sd: float | None) -> F.Column:
+    if mean is None or not sd or sd <= 0.0:
+        return F.lit(0.0)
+    return (F.col(c).cast("double") - F.lit(float(mean))) / F.lit(float(sd))
+
+
 def standardize(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = DAILY_KEY) -> DataFrame:
     """Scale columns to mean 0 and population standard deviation 1.
 
-    The means and deviations come from one aggregate that Spark runs as a
-    scalar subquery; a constant column becomes 0 everywhere.
+    The means and deviations come from one aggregate over ``df`` (so callers
+    should pass a materialised table); a constant column becomes 0.
     """
-    stats = df.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"m_{i}") for i, c in enumerate(columns)],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{i}") for i, c in enumerate(columns)],
-    )
-    out = []
-    for i, c in enumerate(columns):
-        m = stats.select(f"m_{i}").scalar()
-        s = stats.select(f"s_{i}").scalar()
-        x = F.col(c).cast("double")
-        out.append(F.when(s > 0, (x - m) / s).otherwise(F.lit(0.0)).alias(c))
-    return df.select(*keep, *out)
+    stats = scaling_stats(df, columns)
+    return df.select(*keep, *[_scaled(c, m, s).alias(c) for c, (m, s) in zip(columns, stats)])
 
 
 def with_standardized(df: DataFrame, columns: Sequence[str], prefix: str = "z_") -> DataFrame:
     """Add scaled copies ``prefix + column`` next to the original columns."""
-    stats = df.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"m_{i}") for i, c in enumerate(columns)],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{i}") for i, c in enumerate(columns)],
-    )
-    out = df
-    for i, c in enumerate(columns):
-        m = stats.select(f"m_{i}").scalar()
-        s = stats.select(f"s_{i}").scalar()
-        x = F.col(c).cast("double")
-        out = out.withColumn(prefix + c, F.when(s > 0, (x - m) / s).otherwise(F.lit(0.0)))
-    return out
+    stats = scaling_stats(df, columns)
+    return df.select("*", *[_scaled(c, m, s).alias(prefix + c) for c, (m, s) in zip(columns, stats)])

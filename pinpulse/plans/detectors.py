@@ -23,7 +23,7 @@ from pinpulse.config import (
 from pinpulse.operators import cleaning as C
 from pinpulse.operators import districts as D
 from pinpulse.operators import features as FT
-from pinpulse.operators.anomalies import ForestRun, run_detector
+from pinpulse.operators.anomalies import ForestRun, run_detector, spread
 from pinpulse.sources.feeds import RegistryInput, read_registry
 
 DEMO = FEED_MEASURES["demographic"]
@@ -177,7 +177,7 @@ def enrolment_features_extended(spark: SparkSession, data_dir: str) -> DataFrame
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten extended model inputs scaled to mean 0 and population sd 1."""
-    feats = FT.enrolment_features_extended(clean_enrolment(spark, data_dir))
+    feats = spread(FT.enrolment_features_extended(clean_enrolment(spark, data_dir)))
     return FT.standardize(feats, EXTENDED_FOREST.features)
 
 
@@ -188,9 +188,10 @@ def base_run(clean: DataFrame) -> ForestRun:
 
 def extended_run(clean: DataFrame) -> ForestRun:
     """The extended detector: ten scaled inputs, 150 trees on 80% of the rows."""
-    feats = FT.with_standardized(FT.enrolment_features_extended(clean), EXTENDED_FOREST.features)
+    base = spread(FT.enrolment_features_extended(clean))
+    feats = FT.with_standardized(base, EXTENDED_FOREST.features)
     inputs = tuple("z_" + c for c in EXTENDED_FOREST.features)
-    return run_detector(feats, EXTENDED_FOREST, "extended", inputs=inputs)
+    return run_detector(feats, EXTENDED_FOREST, "extended", inputs=inputs, materialized=True)
 
 
 GHOST_COLUMNS = [
@@ -308,7 +309,7 @@ def forest_fractional_model(spark: SparkSession, data_dir: str, row_budget: int
     """
     from pinpulse.operators.fractional_forest import ROW_BUDGET, fit_and_score_fractional
 
-    feats = FT.with_standardized(FT.enrolment_features_extended(clean_enrolment(spark, data_dir)), EXTENDED_FOREST.features)
+    feats = FT.with_standardized(spread(FT.enrolment_features_extended(clean_enrolment(spark, data_dir))), EXTENDED_FOREST.features)
     inputs = tuple("z_" + c for c in EXTENDED_FOREST.features)
     scored, model = fit_and_score_fractional(
         feats, inputs, DAILY_KEY, EXTENDED_FOREST.trees, float(EXTENDED_FOREST.max_samples), EXTENDED_FOREST.seed,
