@@ -51,6 +51,20 @@ class RegistryInput:
         return self.chunk_files
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows over the cores when the files give it too few splits.
+
+    Parsing raw lines is CPU-bound per row.  Large inputs split into many
+    tasks by themselves and are returned unchanged; only a scan with fewer
+    splits than half the cores (a few big files that cannot be split) is
+    repartitioned round-robin so its parsing runs in parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_registry(spark: SparkSession, data_dir: str, feeds=FEEDS) -> RegistryInput:
     """Open the raw feed tables and the chunk-file list stored as Parquet in ``data_dir``."""
     base = data_dir.rstrip("/")
@@ -58,7 +72,8 @@ def read_registry(spark: SparkSession, data_dir: str, feeds=FEEDS) -> RegistryIn
     for feed in feeds:
         schema = feed_line_schema(feed)
         df = spark.read.parquet(f"{base}/{FEED_TABLES[feed]}.parquet")
-        lines[feed] = df.select(*[df[f.name].cast("string").alias(f.name) for f in schema.fields])
+        df = df.select(*[df[f.name].cast("string").alias(f.name) for f in schema.fields])
+        lines[feed] = spread_narrow_scan(df)
     files = spark.read.parquet(f"{base}/{CHUNK_FILES_TABLE}.parquet").select(
         "file_name", "feed", "header", "delivered_at"
     )
