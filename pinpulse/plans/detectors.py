@@ -24,7 +24,8 @@ from pinpulse.operators import cleaning as C
 from pinpulse.operators import districts as D
 from pinpulse.operators import features as FT
 from pinpulse.operators.anomalies import ForestRun, run_detector, spread
-from pinpulse.sources.feeds import RegistryInput, read_registry
+from pinpulse.session import durable
+from pinpulse.sources.feeds import read_registry
 
 DEMO = FEED_MEASURES["demographic"]
 BIO = FEED_MEASURES["biometric"]
@@ -34,7 +35,13 @@ BIO = FEED_MEASURES["biometric"]
 
 
 def _clean(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return C.clean_feed(read_registry(spark, data_dir, feeds=(feed,)), feed)
+    """The feed's cleaned table, materialised once.
+
+    Detectors read a cleaned table in several branches (a cut and the rows
+    it filters, positions and the windows over them); reading a checkpoint
+    keeps the raw lines from being parsed once per branch.
+    """
+    return durable(C.clean_feed(read_registry(spark, data_dir, feeds=(feed,)), feed))
 
 
 def burst_days(clean_demo: DataFrame, series=("district",), by_volume: bool = False) -> DataFrame:
@@ -120,8 +127,8 @@ def activity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three rule-based detectors' outputs from one read of the inputs."""
     inp = read_registry(spark, data_dir, feeds=("demographic", "biometric"))
-    demo = C.clean_feed(inp, "demographic")
-    bio = C.clean_feed(inp, "biometric")
+    demo = durable(C.clean_feed(inp, "demographic"))
+    bio = durable(C.clean_feed(inp, "biometric"))
     return {
         "syndicates": D.flag_bursts(burst_days(demo)),
         "dark_zones": D.dark_zones(demographic_district_activity(demo), DARK_ZONE_QUANTILE),

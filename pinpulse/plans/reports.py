@@ -218,11 +218,11 @@ def exposure_estimate(
 
 def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records analysed over all cleaned feeds and issues over all detectors."""
-    inp = read_registry(spark, data_dir)
-    run = PD.base_run(C.clean_feed(inp, "enrolment"))
+    cleaned = {f: PD._clean(spark, data_dir, f) for f in ("enrolment", "demographic", "biometric")}
+    run = PD.base_run(cleaned["enrolment"])
     rules = PD.rule_results(spark, data_dir)
     parts = {
-        "records": [C.clean_feed(inp, f) for f in ("enrolment", "demographic", "biometric")],
+        "records": list(cleaned.values()),
         "issues": [run.flagged, rules["syndicates"], rules["dark_zones"], rules["biometric_gaps"]],
     }
     tagged = [df.select(F.lit(k).alias("part")) for k, dfs in parts.items() for df in dfs]

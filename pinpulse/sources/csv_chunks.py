@@ -79,6 +79,25 @@ def _normalise(name: str) -> str:
     return name.strip().lower()
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def read_chunk_folder_if_present(spark: SparkSession, folder: str, feed: str):
+    """As ``read_chunk_folder``, but None when the folder is missing or holds no data file.
+
+    A feed whose folder has not been delivered yet must not stop the others.
+    """
+    if not folder_exists(spark, folder):
+        return None
+    lines, files = read_chunk_folder(spark, folder, feed)
+    if files.limit(1).count() == 0:
+        return None
+    return lines, files
+
+
 def read_chunk_folder(spark: SparkSession, folder: str, feed: str) -> tuple[DataFrame, DataFrame]:
     """The feed's lines (raw layout, all cells text) and its chunk-file list.
 

@@ -59,10 +59,12 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     splits than half the cores (a few big files that cannot be split) is
     repartitioned round-robin so its parsing runs in parallel.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (remote clients) keep the scan as is
+        return df
+    return df.repartition(cores) if splits * 2 < cores else df
 
 
 def read_registry(spark: SparkSession, data_dir: str, feeds=FEEDS) -> RegistryInput:

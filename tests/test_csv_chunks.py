@@ -30,3 +30,11 @@ def test_headers_align_by_name(spark, scratch_dir):
     assert set(listed) == {"a.csv", "b.csv", "c.csv", "empty.csv", "zero.csv", "d.csv.uploading"}
     assert listed["b.csv"] == "Date , STATE,district,bio_age_17_,bio_age_5_17,pincode"
     assert listed["zero.csv"] is None
+
+
+def test_missing_or_empty_folder(spark, scratch_dir):
+    from pinpulse.sources.csv_chunks import read_chunk_folder_if_present
+
+    assert read_chunk_folder_if_present(spark, os.path.join(scratch_dir, "absent"), "enrolment") is None
+    os.makedirs(os.path.join(scratch_dir, "empty"))
+    assert read_chunk_folder_if_present(spark, os.path.join(scratch_dir, "empty"), "enrolment") is None
