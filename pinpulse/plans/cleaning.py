@@ -11,7 +11,7 @@ from pinpulse.config import FEED_TABLES, FEEDS, PLACE_COLUMNS, FEED_MEASURES
 from pinpulse.operators import cleaning as C
 from pinpulse.operators import ingest as I
 from pinpulse.sources.feeds import read_registry
-from pinpulse.sources.sinks import write_table
+from pinpulse.sources.sinks import RunWriter
 
 CLEANED_ORDER = {
     "enrolment": ["pincode", "date", "state", "district"],
@@ -103,25 +103,24 @@ def spark_feeds(spark: SparkSession) -> DataFrame:
 def cleaning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all three feeds, write the cleaned tables, and report per feed.
 
-    Each feed is cleaned and written on its own, so a missing or failing feed
-    does not stop the others; its report row then shows zeros.  Tables are
-    written with Spark's overwrite commit, so a rerun after an interruption
-    replaces partial output instead of adding to it.  ``out_dir`` defaults to
-    ``<warehouse>/registry``.
+    Each feed is cleaned and written on its own, so a missing feed does not
+    stop the others; its report row then shows zeros.  Tables go to a new
+    run folder under ``out_dir`` (default ``<warehouse>/registry``) and
+    become current only when the run commits, so a rerun after an
+    interruption leaves no partial or doubled output (see ``sinks``).
     """
-    out = (out_dir or default_out_dir(spark)).rstrip("/")
+    run = RunWriter(spark, out_dir or default_out_dir(spark))
     cleaned = {}
     inp = None
     for feed in FEEDS:
         try:
             inp_feed = read_registry(spark, data_dir, feeds=(feed,))
-            table = C.clean_feed(inp_feed, feed)
-            write_table(table, f"{out}/cleaned_{feed}", CLEANED_ORDER[feed])
-            cleaned[feed] = spark.read.parquet(f"{out}/cleaned_{feed}")
+            cleaned[feed] = run.write(f"cleaned_{feed}", C.clean_feed(inp_feed, feed), CLEANED_ORDER[feed])
             inp = inp_feed if inp is None else _merge_inputs(inp, inp_feed)
-        except Exception as exc:  # a failed feed is reported with zeros; the others go on
+        except Exception as exc:  # a missing feed is reported with zeros; the others go on
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
+    run.commit()
     if inp is None:
         return spark.createDataFrame(
             [(f, 0, 0, 0, 0) for f in FEEDS],

@@ -14,7 +14,7 @@ from pinpulse.plans import detectors as PD
 from pinpulse.plans import reports as PR
 from pinpulse.plans.cleaning import CLEANED_ORDER, default_out_dir
 from pinpulse.sources.feeds import read_registry
-from pinpulse.sources.sinks import write_table
+from pinpulse.sources.sinks import RunWriter
 
 
 def registry_run(
@@ -23,19 +23,19 @@ def registry_run(
     """Clean the three feeds, run every detector and write all result tables.
 
     Cleaned tables are written first and the detectors read them back, so
-    each feed is cleaned once.  Tables written under ``out_dir`` (default
-    ``<warehouse>/registry``): cleaned_<feed>, quarantine, ghost_villages
-    (most suspicious first), correction_syndicates, digital_dark_zones and
+    each feed is cleaned once.  Tables of one run go to a new run folder
+    under ``out_dir`` (default ``<warehouse>/registry``) and become current
+    when the run commits: cleaned_<feed>, quarantine, ghost_villages (most
+    suspicious first), correction_syndicates, digital_dark_zones and
     biometric_compliance_gaps (least active first), and system_summary.
-    Returns one row per table with its row count.
+    Returns one row per table with its path and row count.
     """
-    out = (out_dir or default_out_dir(spark)).rstrip("/")
+    run_out = RunWriter(spark, out_dir or default_out_dir(spark))
     inp = read_registry(spark, data_dir)
     cleaned = {}
     for feed in FEEDS:
-        write_table(C.clean_feed(inp, feed), f"{out}/cleaned_{feed}", CLEANED_ORDER[feed])
-        cleaned[feed] = spark.read.parquet(f"{out}/cleaned_{feed}")
-    write_table(I.quarantine_lines(inp), f"{out}/quarantine")
+        cleaned[feed] = run_out.write(f"cleaned_{feed}", C.clean_feed(inp, feed), CLEANED_ORDER[feed])
+    run_out.write("quarantine", I.quarantine_lines(inp))
 
     run = PD.extended_run(cleaned["enrolment"]) if profile == "extended" else PD.base_run(cleaned["enrolment"])
     flagged = PD.flagged_days(run, profile)
@@ -52,9 +52,7 @@ def registry_run(
             ["update_count", "state", "district"],
         ),
     }
-    for name, (df, order) in results.items():
-        write_table(df, f"{out}/{name}", order)
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in results}
+    written = {name: run_out.write(name, df, order) for name, (df, order) in results.items()}
     summary = PR.summary_counts(
         {
             "total_ghost_villages": written["ghost_villages"],
@@ -64,10 +62,10 @@ def registry_run(
             "biometric_gaps": written["biometric_compliance_gaps"],
         }
     )
-    write_table(summary, f"{out}/system_summary")
-    tables = [f"cleaned_{f}" for f in FEEDS] + ["quarantine", *results, "system_summary"]
+    run_out.write("system_summary", summary)
+    run_out.commit()
     counts = [
-        spark.read.parquet(f"{out}/{t}").select(F.lit(t).alias("table"), F.lit(f"{out}/{t}").alias("path"))
-        for t in tables
+        spark.read.parquet(run_out.path(t)).select(F.lit(t).alias("table"), F.lit(run_out.path(t)).alias("path"))
+        for t in run_out.tables
     ]
     return reduce(DataFrame.unionByName, counts).groupBy("table", "path").agg(F.count(F.lit(1)).alias("rows"))

@@ -146,9 +146,9 @@ def read_chunk_folder(spark: SparkSession, folder: str, feed: str) -> tuple[Data
 def convert_chunk_folder(spark: SparkSession, folder: str, feed: str, out_dir: str, lines_table: str) -> None:
     """Store a chunk folder as the feed's Parquet table, plus its chunk-file list.
 
-    The chunk-file list is appended to ``out_dir/chunk_files.parquet`` so
-    the three feeds can share it.
+    The lines table must not exist yet; the chunk-file list is appended to
+    ``out_dir/chunk_files.parquet`` so the three feeds can share it.
     """
     lines, files = read_chunk_folder(spark, folder, feed)
-    lines.write.mode("overwrite").parquet(f"{out_dir}/{lines_table}.parquet")
+    lines.write.mode("errorifexists").parquet(f"{out_dir}/{lines_table}.parquet")
     files.select(*[f.name for f in CHUNK_FILES_SCHEMA.fields]).write.mode("append").parquet(f"{out_dir}/chunk_files.parquet")
