@@ -32,7 +32,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pinpulse.operators.itree import (
     average_path_length,
