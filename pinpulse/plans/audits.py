@@ -77,24 +77,30 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _coverage(spark: SparkSession, data_dir: str, approx_rsd: float | None) -> DataFrame:
+def _coverage(spark: SparkSession, data_dir: str, sketch_lg_k: int | None) -> DataFrame:
     inp = read_registry(spark, data_dir)
     parts = [
         C.clean_feed(inp, feed).select(F.lit(feed).alias("feed"), "date", "state", "district")
         for feed in FEEDS
     ]
-    pair = F.when(F.col("state").isNotNull() & F.col("district").isNotNull(), F.struct("state", "district"))
-    if approx_rsd is None:
+    placed = F.col("state").isNotNull() & F.col("district").isNotNull()
+    if sketch_lg_k is None:
         distinct = [
             F.count_distinct("date").alias("distinct_days"),
             F.count_distinct("state").alias("distinct_states"),
-            F.count_distinct(pair).alias("distinct_districts"),
+            F.count_distinct(F.when(placed, F.struct("state", "district"))).alias("distinct_districts"),
         ]
     else:
+        # Pairs are keyed by a control-character join, which no place name contains.
+        pair = F.when(placed, F.concat_ws("\u0001", "state", "district"))
+
+        def approx(c: F.Column) -> F.Column:
+            return F.hll_sketch_estimate(F.hll_sketch_agg(c, sketch_lg_k))
+
         distinct = [
-            F.approx_count_distinct("date", approx_rsd).alias("distinct_days"),
-            F.approx_count_distinct("state", approx_rsd).alias("distinct_states"),
-            F.approx_count_distinct(pair, approx_rsd).alias("distinct_districts"),
+            approx(F.col("date").cast("string")).alias("distinct_days"),
+            approx(F.col("state")).alias("distinct_states"),
+            approx(pair).alias("distinct_districts"),
         ]
     stats = reduce(DataFrame.unionByName, parts).groupBy("feed").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), *distinct
@@ -114,10 +120,12 @@ def coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coverage(spark, data_dir, None)
 
 
-def coverage_audit_approx(spark: SparkSession, data_dir: str, rsd: float = 0.008) -> DataFrame:
+def coverage_audit_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """coverage_audit with sketch-based distinct counts, cheap on every delivery.
 
-    The sketch's relative standard deviation is kept well below the 2% error
-    the figures allow, so small counts come out exact in practice.
+    Distinct counts come from HyperLogLog sketches of 2^lg_k buckets
+    (relative error about 1.04 / sqrt(2^lg_k), 0.8% at the default): one
+    pass, memory bounded per group, no distinct shuffle.  Small counts are
+    kept in the sketch's exact list mode, so they come out exact.
     """
-    return _coverage(spark, data_dir, rsd)
+    return _coverage(spark, data_dir, lg_k)
