@@ -182,7 +182,10 @@ def fit_fixed_forest(
     grow = _tree_grower(features, keys, seed, psi, max_depth)
     while True:
         cand = sample_candidates(df, keys, features, trees, seed, p)
+        # At most trees x (2 psi - 1) nodes whatever the table size: safe to gather.
         nodes = cand.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).collect()
+        if len(nodes) > trees * (2 * psi - 1):
+            raise RuntimeError("forest larger than its bound; refusing to broadcast it")
         short = [r for r in nodes if r["node"] == -1]
         grown = {r["tree"] for r in nodes}
         if not short and len(grown) == trees:

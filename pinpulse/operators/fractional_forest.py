@@ -318,7 +318,10 @@ def fit_and_score_fractional(
         )
     else:
         model = FractionalModel(trees, fraction, seed, n, "upper_levels")
-        _grow_upper(base, inputs, model, row_budget)
+        # Split nodes hold more rows than the budget, so a budget of at least
+        # psi / 256 keeps the split tables gathered per level to at most
+        # trees x 512 nodes, however large the table grows.
+        _grow_upper(base, inputs, model, max(row_budget, -(-psi // 256)))
         leaf_parts = base.mapInPandas(_leaf_scores(inputs, model), score_schema)
         frontier_schema = ", ".join(["tree int", "node long", "rid long", "h0 long", *[f"{c} double" for c in inputs], "ins boolean"])
         routed = base.mapInPandas(_to_frontier(inputs, model), frontier_schema)
