@@ -68,15 +68,31 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
 
 def read_registry(spark: SparkSession, data_dir: str, feeds=FEEDS) -> RegistryInput:
-    """Open the raw feed tables and the chunk-file list stored as Parquet in ``data_dir``."""
+    """Open the raw feed tables and the chunk-file list stored as Parquet in ``data_dir``.
+
+    A missing table reads as an empty one, so a feed that has not been
+    delivered counts as no rows and the other feeds still run.
+    """
     base = data_dir.rstrip("/")
     lines = {}
     for feed in feeds:
         schema = feed_line_schema(feed)
-        df = spark.read.parquet(f"{base}/{FEED_TABLES[feed]}.parquet")
+        path = f"{base}/{FEED_TABLES[feed]}.parquet"
+        if not path_exists(spark, path):
+            lines[feed] = spark.createDataFrame([], schema)
+            continue
+        df = spark.read.parquet(path)
         df = df.select(*[df[f.name].cast("string").alias(f.name) for f in schema.fields])
         lines[feed] = spread_narrow_scan(df)
-    files = spark.read.parquet(f"{base}/{CHUNK_FILES_TABLE}.parquet").select(
-        "file_name", "feed", "header", "delivered_at"
-    )
+    path = f"{base}/{CHUNK_FILES_TABLE}.parquet"
+    files = None
+    if path_exists(spark, path):
+        files = spark.read.parquet(path).select("file_name", "feed", "header", "delivered_at")
     return RegistryInput(spark=spark, lines=lines, chunk_files=files)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table path exists (a feed not delivered yet reads as empty)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
