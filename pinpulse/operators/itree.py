@@ -62,17 +62,57 @@ def depth_limit(rows: int) -> int:
     return int(np.ceil(np.log2(rows))) if rows > 1 else 0
 
 
-def choose_splits(seed: int, tree: int, nodes: np.ndarray, lo: np.ndarray, hi: np.ndarray):
-    """Feature and split per node: a uniform non-constant feature, a uniform value in [lo, hi)."""
+# Feature draws tried per node before every feature's range is examined.
+FEATURE_DRAWS = 8
+
+
+def draw_feature(seed: int, tree: int, nodes: np.ndarray, attempt: int, features: int) -> np.ndarray:
+    """The feature a node tries at a given attempt (uniform over all features)."""
+    u = uniform(seed, tree, nodes, 100 + attempt)
+    return np.minimum((u * features).astype(np.int64), features - 1)
+
+
+def fallback_feature(seed: int, tree: int, nodes: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """After the draws failed: a uniform pick among the node's non-constant features, -1 if none."""
     varying = hi > lo
     nvar = varying.sum(axis=1)
     pick = np.minimum((uniform(seed, tree, nodes, 1) * nvar).astype(np.int64), np.maximum(nvar - 1, 0))
-    feature = np.argmax(np.cumsum(varying, axis=1) > pick[:, None], axis=1)
-    k = np.arange(nodes.size)
-    lo_f, hi_f = lo[k, feature], hi[k, feature]
+    feature = np.argmax(np.cumsum(varying, axis=1) > pick[:, None], axis=1).astype(np.int64)
+    return np.where(nvar > 0, feature, -1)
+
+
+def split_value(seed: int, tree: int, nodes: np.ndarray, lo_f: np.ndarray, hi_f: np.ndarray) -> np.ndarray:
+    """A uniform split in [lo, hi) of the chosen feature."""
     split = lo_f + uniform(seed, tree, nodes, 2) * (hi_f - lo_f)
-    split = np.where(split < hi_f, split, lo_f)
-    return feature.astype(np.int64), split
+    return np.where(split < hi_f, split, lo_f)
+
+
+def choose_splits(seed: int, tree: int, nodes: np.ndarray, lo: np.ndarray, hi: np.ndarray):
+    """Feature and split per node from the nodes' full per-feature ranges.
+
+    The feature is drawn uniformly until it is non-constant in the node (up
+    to FEATURE_DRAWS tries, then a uniform pick among the non-constant
+    ones): a uniform choice among non-constant features, and the same one
+    ``grow`` makes while reading only the drawn feature.  Nodes whose
+    features are all constant get feature -1.
+    """
+    k, nf = lo.shape
+    feature = np.full(k, -1, dtype=np.int64)
+    rows = np.arange(k)
+    pending = rows
+    for attempt in range(FEATURE_DRAWS):
+        if pending.size == 0:
+            break
+        f = draw_feature(seed, tree, nodes[pending], attempt, nf)
+        ok = hi[pending, f] > lo[pending, f]
+        feature[pending[ok]] = f[ok]
+        pending = pending[~ok]
+    if pending.size:
+        feature[pending] = fallback_feature(seed, tree, nodes[pending], lo[pending], hi[pending])
+    chosen = feature >= 0
+    f = np.where(chosen, feature, 0)
+    split = split_value(seed, tree, nodes, lo[rows, f], hi[rows, f])
+    return feature, np.where(chosen, split, np.nan)
 
 
 def node_stats(X: np.ndarray, ins: np.ndarray, node: np.ndarray):
@@ -111,26 +151,61 @@ def _partition(right: np.ndarray, g: np.ndarray):
 def grow(Xs: np.ndarray, seed: int, tree: int, max_depth: int, root: int = 1, root_depth: int = 0):
     """Grow a tree on the rows of Xs (its sample); returns (row path lengths, node table).
 
-    Rows are kept in node order, one contiguous segment per open node, with
-    each feature in its own contiguous array; a split partitions its segment
-    (left rows, then right rows) with cumulative counts, so a level costs a
-    few linear passes.  The node table holds arrays ``node, depth, feature,
-    split, size, leaf`` (feature -1 and split NaN on leaves).
+    The rows stay where they are; an index keeps them in node order, one
+    contiguous segment per open node, and a split partitions its segment
+    (left rows, then right rows) with cumulative counts.  Each level reads
+    only the drawn feature of each row, so a level costs a few linear
+    passes whatever the number of features.  The node table holds arrays
+    ``node, depth, feature, split, size, leaf`` (feature -1 and split NaN on
+    leaves).
     """
     m, nf = Xs.shape
+    flat = np.ascontiguousarray(Xs, dtype=np.float64).ravel()
     plen = np.zeros(m, dtype=np.float64)
-    cols = [np.ascontiguousarray(Xs[:, j], dtype=np.float64) for j in range(nf)]
     perm = np.arange(m)
     starts = np.zeros(1, dtype=np.int64)
     nodes = np.array([root], dtype=np.int64)
     depth = root_depth
     parts = []
     while perm.size:
+        k = nodes.size
         size = np.diff(np.append(starts, perm.size))
-        lo = np.column_stack([np.minimum.reduceat(c, starts) for c in cols])
-        hi = np.column_stack([np.maximum.reduceat(c, starts) for c in cols])
-        leaf = (size <= 1) | (depth >= max_depth) | ~(hi > lo).any(axis=1)
-        seg = np.repeat(np.arange(nodes.size), size)
+        seg = np.repeat(np.arange(k), size)
+        feature = np.full(k, -1, dtype=np.int64)
+        lo_f = np.zeros(k)
+        hi_f = np.zeros(k)
+        pending = np.flatnonzero((size > 1) & (depth < max_depth))
+        for attempt in range(FEATURE_DRAWS):
+            if pending.size == 0:
+                break
+            f = draw_feature(seed, tree, nodes[pending], attempt, nf)
+            fseg = np.full(k, -1, dtype=np.int64)
+            fseg[pending] = f
+            chosen = fseg[seg]
+            take = chosen >= 0
+            x = flat[perm[take] * nf + chosen[take]]
+            first = np.concatenate(([0], np.cumsum(size[pending])[:-1]))
+            lo = np.minimum.reduceat(x, first)
+            hi = np.maximum.reduceat(x, first)
+            ok = hi > lo
+            done = pending[ok]
+            feature[done], lo_f[done], hi_f[done] = f[ok], lo[ok], hi[ok]
+            pending = pending[~ok]
+        if pending.size:
+            mask = np.zeros(k, dtype=bool)
+            mask[pending] = True
+            rows = perm[mask[seg]]
+            first = np.concatenate(([0], np.cumsum(size[pending])[:-1]))
+            block = flat.reshape(m, nf)[rows]
+            lo_all = np.minimum.reduceat(block, first, axis=0)
+            hi_all = np.maximum.reduceat(block, first, axis=0)
+            fb = fallback_feature(seed, tree, nodes[pending], lo_all, hi_all)
+            got = fb >= 0
+            sel = pending[got]
+            feature[sel] = fb[got]
+            lo_f[sel] = lo_all[np.flatnonzero(got), fb[got]]
+            hi_f[sel] = hi_all[np.flatnonzero(got), fb[got]]
+        leaf = feature < 0
         leaf_row = leaf[seg]
         if leaf_row.any():
             plen[perm[leaf_row]] = depth + average_path_length(size)[seg[leaf_row]]
@@ -139,26 +214,21 @@ def grow(Xs: np.ndarray, seed: int, tree: int, max_depth: int, root: int = 1, ro
         split = ~leaf
         if not split.any():
             break
-        feature, value = choose_splits(seed, tree, nodes[split], lo[split], hi[split])
-        k_split = feature.size
-        parts.append((nodes[split], np.full(k_split, depth), feature, value, size[split], np.zeros(k_split, dtype=bool)))
+        value = split_value(seed, tree, nodes[split], lo_f[split], hi_f[split])
+        k_split = int(split.sum())
+        parts.append((nodes[split], np.full(k_split, depth), feature[split], value, size[split], np.zeros(k_split, dtype=bool)))
         if leaf_row.any():
             moving = np.flatnonzero(~leaf_row)
+            pm = perm[moving]
             g = (np.cumsum(split) - 1)[seg[moving]]
         else:
-            moving = None
+            pm = perm
             g = (np.cumsum(split) - 1)[seg]
-        fsel = feature[g]
-        x = np.empty(g.size, dtype=np.float64)
-        for j in np.unique(fsel):
-            sel = np.flatnonzero(fsel == j)
-            x[sel] = cols[j][sel if moving is None else moving[sel]]
-        right = x > value[g]
+        fsel = feature[split][g]
+        right = flat[pm * nf + fsel] > value[g]
         pos, first, n_left = _partition(right, g)
-        src = np.empty(g.size, dtype=np.int64)
-        src[pos] = np.arange(g.size) if moving is None else moving
-        perm = perm[src]
-        cols = [c[src] for c in cols]
+        perm = np.empty(g.size, dtype=np.int64)
+        perm[pos] = pm
         parents = nodes[split]
         starts = np.column_stack((first, first + n_left)).ravel()
         nodes = np.column_stack((2 * parents, 2 * parents + 1)).ravel()

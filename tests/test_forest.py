@@ -79,9 +79,12 @@ def test_order_and_partitioning_do_not_matter(spark):
     assert sa.exceptAll(sb).count() == 0
 
 
-def test_fractional_upper_levels_match_whole_trees(spark):
+@pytest.mark.parametrize("discrete", [False, True])
+def test_fractional_upper_levels_match_whole_trees(spark, discrete):
     rng = np.random.default_rng(11)
-    X = rng.normal(size=(600, 8))
+    X = rng.integers(0, 3, size=(600, 8)).astype(float) if discrete else rng.normal(size=(600, 8))
+    if discrete:
+        X[:, 5:] = 1.0  # constant features force redraws and the fallback pick
     X[:5] = 30.0
     df = feature_frame(spark, X)
     trees = 6
@@ -101,8 +104,9 @@ def test_fractional_upper_levels_match_whole_trees(spark):
     assert got.keys() == want.keys()
     for k in got:
         assert got[k] == pytest.approx(want[k], abs=1e-9)
-    top = sorted(got, key=got.get, reverse=True)[:5]
-    assert {int(p) - 100000 for p in top} == set(range(5))
+    if not discrete:
+        top = sorted(got, key=got.get, reverse=True)[:5]
+        assert {int(p) - 100000 for p in top} == set(range(5))
 
 
 def test_fractional_whole_trees(spark):
