@@ -43,9 +43,9 @@ def freeze(history: DataFrame) -> FrozenDetector:
 def score_days(daily: DataFrame, new_keys: DataFrame, model: FrozenDetector) -> DataFrame:
     """Score the days in ``new_keys`` with features computed over ``daily``.
 
-    Only the postal codes of the new days are read back, and each day's
-    baselines use at most its 29 preceding rows, so the work per delivery
-    follows the delivery, not the table.
+    Only the postal codes of the new days are aggregated back from the
+    daily table (the semi join on the code is pushed below the sum), and
+    each day's baselines use at most its 29 preceding rows.
     """
     codes = new_keys.select("pincode").distinct()
     feats = FT.enrolment_features(daily.join(codes, "pincode", "left_semi"))
