@@ -4,9 +4,24 @@
 ``chunk_files``).  Optional keyword arguments expose the detectors' settings.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 
+def in_parallel(*steps):
+    """Run independent eager steps (each a callable) concurrently; return their results.
+
+    Each step submits its own Spark jobs from its own driver thread, so
+    independent branches (the enrolment forest and the district rules) share
+    the executors instead of waiting for one another.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def reference_sql(name: str) -> str:
     """Reference SQL (DuckDB dialect) stating what query ``name`` returns.
 

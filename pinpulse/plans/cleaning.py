@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pinpulse.config import FEEDS
 from pinpulse.operators import cleaning as C
 from pinpulse.operators import ingest as I
+from pinpulse.plans import in_parallel
 from pinpulse.sources.feeds import read_registry
 from pinpulse.sources.sinks import RunWriter
 
@@ -103,35 +104,22 @@ def spark_feeds(spark: SparkSession) -> DataFrame:
 def cleaning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all three feeds, write the cleaned tables, and report per feed.
 
-    Each feed is cleaned and written on its own, so a missing feed does not
-    stop the others; its report row then shows zeros.  Tables go to a new
+    The three feeds are cleaned and written concurrently; a feed whose table
+    is missing reads as empty, so it does not stop the others and its
+    report row shows zeros.  Tables go to a new
     run folder under ``out_dir`` (default ``<warehouse>/registry``) and
     become current only when the run commits, so a rerun after an
     interruption leaves no partial or doubled output (see ``sinks``).
     """
     run = RunWriter(spark, out_dir or default_out_dir(spark))
-    cleaned = {}
-    inp = None
-    for feed in FEEDS:
-        try:
-            inp_feed = read_registry(spark, data_dir, feeds=(feed,))
-            cleaned[feed] = run.write(f"cleaned_{feed}", C.clean_feed(inp_feed, feed), CLEANED_ORDER[feed])
-            inp = inp_feed if inp is None else _merge_inputs(inp, inp_feed)
-        except Exception as exc:  # a missing feed is reported with zeros; the others go on
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-    run.commit()
-    if inp is None:
-        return spark.createDataFrame(
-            [(f, 0, 0, 0, 0) for f in FEEDS],
-            "feed string, files_found bigint, files_loaded bigint, raw_rows bigint, cleaned_rows bigint",
-        )
-    return cleaning_report(inp, cleaned)
+    inp = read_registry(spark, data_dir)
 
+    def clean_one(feed: str):
+        return run.write(f"cleaned_{feed}", C.clean_feed(inp, feed), CLEANED_ORDER[feed])
 
-def _merge_inputs(a, b):
-    a.lines.update(b.lines)
-    return a
+    tables = in_parallel(*[(lambda f=feed: clean_one(f)) for feed in FEEDS])
+    run.commit()
+    return cleaning_report(inp, dict(zip(FEEDS, tables)))
 
 
 def default_out_dir(spark: SparkSession) -> str:

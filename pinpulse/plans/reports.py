@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pinpulse.config import BASE_FEATURES, CASE_COST_RUPEES, CRORE, DAILY_KEY, RISK_LEVELS
 from pinpulse.operators import cleaning as C
 from pinpulse.plans import detectors as PD
+from pinpulse.plans import in_parallel
 from pinpulse.sources.feeds import read_registry
 
 TIER_RANK = {"MEDIUM": 1, "HIGH": 2, "CRITICAL": 3}
@@ -72,8 +73,9 @@ def summary_counts(parts: dict[str, DataFrame]) -> DataFrame:
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row run summary: unusual days, critical ones, burst district-days, dark zones."""
-    run = PD.profile_run(spark, data_dir, "base")
-    rules = PD.rule_results(spark, data_dir)
+    run, rules = in_parallel(
+        lambda: PD.profile_run(spark, data_dir, "base"), lambda: PD.rule_results(spark, data_dir)
+    )
     return summary_counts(
         {
             "total_ghost_villages": run.flagged,
@@ -86,8 +88,9 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_summary_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of the extended profile, with biometric gaps."""
-    run = PD.profile_run(spark, data_dir, "extended")
-    rules = PD.rule_results(spark, data_dir)
+    run, rules = in_parallel(
+        lambda: PD.profile_run(spark, data_dir, "extended"), lambda: PD.rule_results(spark, data_dir)
+    )
     return summary_counts(
         {
             "total_suspicious_events": run.flagged,
@@ -218,9 +221,14 @@ def exposure_estimate(
 
 def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records analysed over all cleaned feeds and issues over all detectors."""
-    cleaned = {f: PD._clean(spark, data_dir, f) for f in ("enrolment", "demographic", "biometric")}
+    enrol, demo, bio, rules = in_parallel(
+        lambda: PD._clean(spark, data_dir, "enrolment"),
+        lambda: PD._clean(spark, data_dir, "demographic"),
+        lambda: PD._clean(spark, data_dir, "biometric"),
+        lambda: PD.rule_results(spark, data_dir),
+    )
+    cleaned = {"enrolment": enrol, "demographic": demo, "biometric": bio}
     run = PD.base_run(cleaned["enrolment"])
-    rules = PD.rule_results(spark, data_dir)
     parts = {
         "records": list(cleaned.values()),
         "issues": [run.flagged, rules["syndicates"], rules["dark_zones"], rules["biometric_gaps"]],

@@ -11,6 +11,7 @@ from pinpulse.config import DAILY_KEY, FEEDS
 from pinpulse.operators import cleaning as C
 from pinpulse.operators import ingest as I
 from pinpulse.plans import detectors as PD
+from pinpulse.plans import in_parallel
 from pinpulse.plans import reports as PR
 from pinpulse.plans.cleaning import CLEANED_ORDER, default_out_dir
 from pinpulse.sources.feeds import read_registry
@@ -22,8 +23,9 @@ def registry_run(
 ) -> DataFrame:
     """Clean the three feeds, run every detector and write all result tables.
 
-    Cleaned tables are written first and the detectors read them back, so
-    each feed is cleaned once.  Tables of one run go to a new run folder
+    Cleaned tables are written first (concurrently) and the detectors read
+    them back, so each feed is cleaned once; the forest and the district
+    rules then run concurrently.  Tables of one run go to a new run folder
     under ``out_dir`` (default ``<warehouse>/registry``) and become current
     when the run commits: cleaned_<feed>, quarantine, ghost_villages (most
     suspicious first), correction_syndicates, digital_dark_zones and
@@ -32,27 +34,32 @@ def registry_run(
     """
     run_out = RunWriter(spark, out_dir or default_out_dir(spark))
     inp = read_registry(spark, data_dir)
-    cleaned = {}
-    for feed in FEEDS:
-        cleaned[feed] = run_out.write(f"cleaned_{feed}", C.clean_feed(inp, feed), CLEANED_ORDER[feed])
-    run_out.write("quarantine", I.quarantine_lines(inp))
+    steps = [
+        (lambda f=feed: run_out.write(f"cleaned_{f}", C.clean_feed(inp, f), CLEANED_ORDER[f])) for feed in FEEDS
+    ]
+    steps.append(lambda: run_out.write("quarantine", I.quarantine_lines(inp)))
+    enrol, demo, bio, _ = in_parallel(*steps)
+
+    def model_branch():
+        run = PD.extended_run(enrol) if profile == "extended" else PD.base_run(enrol)
+        flagged = PD.flagged_days(run, profile)
+        return {"ghost_villages": run_out.write("ghost_villages", flagged, [F.desc("anomaly_confidence"), *DAILY_KEY])}
+
+    def rules_branch():
+        order = ["update_count", "state", "district"]
+        gaps = PD.D.compliance_gaps(PD.biometric_activity(bio).select("state", "district", "update_count"), PD.GAP_QUANTILE)
+        return {
+            "correction_syndicates": run_out.write(
+                "correction_syndicates", PD.D.flag_bursts(PD.burst_days(demo)), ["date", "state", "district"]
+            ),
+            "digital_dark_zones": run_out.write(
+                "digital_dark_zones", PD.D.dark_zones(PD.demographic_district_activity(demo), PD.DARK_ZONE_QUANTILE), order
+            ),
+            "biometric_compliance_gaps": run_out.write("biometric_compliance_gaps", gaps, order),
+        }
 
-    run = PD.extended_run(cleaned["enrolment"]) if profile == "extended" else PD.base_run(cleaned["enrolment"])
-    flagged = PD.flagged_days(run, profile)
-    demo, bio = cleaned["demographic"], cleaned["biometric"]
-    results = {
-        "ghost_villages": (flagged, [F.desc("anomaly_confidence"), *DAILY_KEY]),
-        "correction_syndicates": (PD.D.flag_bursts(PD.burst_days(demo)), ["date", "state", "district"]),
-        "digital_dark_zones": (
-            PD.D.dark_zones(PD.demographic_district_activity(demo), PD.DARK_ZONE_QUANTILE),
-            ["update_count", "state", "district"],
-        ),
-        "biometric_compliance_gaps": (
-            PD.D.compliance_gaps(PD.biometric_activity(bio).select("state", "district", "update_count"), PD.GAP_QUANTILE),
-            ["update_count", "state", "district"],
-        ),
-    }
-    written = {name: run_out.write(name, df, order) for name, (df, order) in results.items()}
+    model_tables, rule_tables = in_parallel(model_branch, rules_branch)
+    written = {**model_tables, **rule_tables}
     summary = PR.summary_counts(
         {
             "total_ghost_villages": written["ghost_villages"],
