@@ -24,6 +24,7 @@ from pinpulse.operators import cleaning as C
 from pinpulse.operators import districts as D
 from pinpulse.operators import features as FT
 from pinpulse.operators.anomalies import ForestRun, run_detector, spread
+from pinpulse.plans import in_parallel
 from pinpulse.session import durable
 from pinpulse.sources.feeds import read_registry
 
@@ -119,16 +120,18 @@ def biometric_compliance_gaps_strict(spark: SparkSession, data_dir: str, p: floa
 
 def activity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact cut points of district activity for the demographic and biometric feeds."""
-    demo = demographic_district_activity(_clean(spark, data_dir, "demographic"))
-    bio = biometric_activity(_clean(spark, data_dir, "biometric"))
-    return D.activity_cuts(demo, "demographic").unionByName(D.activity_cuts(bio, "biometric"))
+    demo, bio = in_parallel(lambda: _clean(spark, data_dir, "demographic"), lambda: _clean(spark, data_dir, "biometric"))
+    return D.activity_cuts(demographic_district_activity(demo), "demographic").unionByName(
+        D.activity_cuts(biometric_activity(bio), "biometric")
+    )
 
 
 def rule_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three rule-based detectors' outputs from one read of the inputs."""
     inp = read_registry(spark, data_dir, feeds=("demographic", "biometric"))
-    demo = durable(C.clean_feed(inp, "demographic"))
-    bio = durable(C.clean_feed(inp, "biometric"))
+    demo, bio = in_parallel(
+        lambda: durable(C.clean_feed(inp, "demographic")), lambda: durable(C.clean_feed(inp, "biometric"))
+    )
     return {
         "syndicates": D.flag_bursts(burst_days(demo)),
         "dark_zones": D.dark_zones(demographic_district_activity(demo), DARK_ZONE_QUANTILE),
