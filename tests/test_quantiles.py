@@ -24,3 +24,21 @@ def test_small_path_and_empty(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (10.0,), (20.0,), (None,)], "v double")
     assert Q.exact_percentiles(df, "v", [0.2]) == [pytest.approx(1.6)]
     assert Q.exact_percentiles(df.where("v > 100"), "v", [0.5]) == [None]
+
+
+def test_published_tier_arithmetic(spark):
+    """983,072 distinct scores give 29,493 flags split 7,373 / 7,373 / 14,747."""
+    from pyspark.sql import functions as F
+
+    from pinpulse.functions.rules import risk_level
+    from pinpulse.operators.anomalies import label_anomalies
+
+    n = 983_072
+    scores = spark.range(n).select(((F.col("id") * 7919) % n / F.lit(float(n))).alias("anomaly_confidence"))
+    (cut,) = Q.exact_percentiles(scores, "anomaly_confidence", [0.97], n=n)
+    flagged = label_anomalies(scores, cut).where("anomaly_score = -1")
+    m = flagged.count()
+    assert m == 29_493
+    high, critical = Q.exact_percentiles(flagged, "anomaly_confidence", [0.5, 0.75], n=m)
+    tiers = flagged.groupBy(risk_level(F.col("anomaly_confidence"), F.lit(high), F.lit(critical)).alias("t")).count()
+    assert {r.t: r["count"] for r in tiers.collect()} == {"CRITICAL": 7_373, "HIGH": 7_373, "MEDIUM": 14_747}
