@@ -10,11 +10,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pinpulse.plans import audits, cleaning, detectors, reference_sql, reference_sql_names, reports
+from pinpulse.plans import audits, cleaning, detectors, quality, reference_sql, reference_sql_names, reports
 
 QUERIES = {
     name: getattr(module, name)
-    for module in (cleaning, detectors, reports, audits)
+    for module in (cleaning, detectors, reports, audits, quality)
     for name in reference_sql_names()
     if hasattr(module, name)
 }
