@@ -20,8 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Inputs up to this many rows use Spark's exact percentile aggregate directly.
-SMALL_INPUT_ROWS = 100_000
+# Inputs up to this many rows use Spark's exact percentile aggregate directly
+# (its single buffer then holds at most this many distinct values).
+SMALL_INPUT_ROWS = 250_000
 # Largest number of distinct values a bracket may hold before it is narrowed.
 BRACKET_VALUES = 50_000
 
