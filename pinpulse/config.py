@@ -76,8 +76,6 @@ EXTENDED_FOREST = ForestSettings(
     features=EXTENDED_FEATURES, trees=150, max_samples=0.8, scaled=True
 )
 
-PROFILES = {"base": BASE_FOREST, "extended": EXTENDED_FOREST}
-
 # Rule constants.
 BURST_FACTOR = 3.0          # a district-day is a burst above this many baselines
 BASELINE_ROWS = 7           # short baseline: the row and up to six before it

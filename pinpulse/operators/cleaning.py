@@ -104,13 +104,3 @@ def clean_feed(inp: RegistryInput, feed: str) -> DataFrame:
     if feed == "biometric":
         return dated_lines(typed, feed)
     return daily_sums(typed, feed)
-
-
-def clean_lines_from(lines: DataFrame, files: DataFrame, feed: str) -> DataFrame:
-    """Daily sums of a batch of lines whose chunk files are listed in ``files``.
-
-    Used by incremental jobs that see one delivery at a time; the rules are
-    those of ``clean_feed``.
-    """
-    inp = RegistryInput(spark=lines.sparkSession, lines={feed: lines}, chunk_files=files)
-    return clean_feed(inp, feed)

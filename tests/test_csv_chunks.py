@@ -38,3 +38,19 @@ def test_missing_or_empty_folder(spark, scratch_dir):
     assert read_chunk_folder_if_present(spark, os.path.join(scratch_dir, "absent"), "enrolment") is None
     os.makedirs(os.path.join(scratch_dir, "empty"))
     assert read_chunk_folder_if_present(spark, os.path.join(scratch_dir, "empty"), "enrolment") is None
+
+
+def test_convert_then_clean(spark, scratch_dir):
+    from pinpulse.operators.cleaning import clean_feed
+    from pinpulse.sources.csv_chunks import convert_chunk_folder
+    from pinpulse.sources.feeds import read_registry
+
+    folder = os.path.join(scratch_dir, "enrolment")
+    os.makedirs(folder)
+    write(folder, "a.csv", "DATE,State,district,pincode,age_0_5,age_5_17,age_18_greater\n01-03-2025,S,X,100001,1,2,3\n01-03-2025,S,X,100001,1,2,3\n")
+    write(folder, "b.csv", "date,state,district,age_18_greater,age_5_17,age_0_5,pincode\n1-3-2025,S,X,30,20,10,100001\n")
+    out = os.path.join(scratch_dir, "tables")
+    convert_chunk_folder(spark, folder, "enrolment", out, "enrolment_rows")
+    inp = read_registry(spark, out, feeds=("enrolment",))
+    rows = clean_feed(inp, "enrolment").collect()
+    assert [(r.total_enrolment, r.age_0_5, r.age_5_17, r.age_18_greater) for r in rows] == [(72, 12, 24, 36)]
