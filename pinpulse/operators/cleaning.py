@@ -76,11 +76,15 @@ def daily_sums(typed: DataFrame, feed: str, extra: tuple[str, ...] = ()) -> Data
     code that many offices share (a placeholder) is combined map-side.
     """
     measures = FEED_MEASURES[feed]
-    kept = typed.where(F.col("date").isNotNull() & keys_present())
+    kept = typed.where(keys_present())
+    # Lines without a valid day fall into one null-day group per place, which
+    # is dropped after aggregating: a filter on the aggregate keeps the day
+    # parse in the grouping projection only, instead of once more in a filter.
     sums = kept.groupBy(*extra, *DAILY_KEY).agg(
-        *[F.sum(F.coalesce(F.col(m), F.lit(0))).cast("bigint").alias(m) for m in measures]
+        F.count("date").alias("_dated"),
+        *[F.sum(F.coalesce(F.col(m), F.lit(0))).cast("bigint").alias(m) for m in measures],
     )
-    return with_total(sums.select(*extra, *DAILY_KEY, *measures), feed)
+    return with_total(sums.where(F.col("_dated") > 0).select(*extra, *DAILY_KEY, *measures), feed)
 
 
 def with_total(sums: DataFrame, feed: str) -> DataFrame:
