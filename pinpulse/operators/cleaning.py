@@ -98,8 +98,15 @@ def with_total(sums: DataFrame, feed: str) -> DataFrame:
 
 
 def dated_lines(typed: DataFrame, feed: str) -> DataFrame:
-    """Lines with a valid day, one row each, null places kept (biometric cleaning)."""
-    return typed.where(F.col("date").isNotNull()).select(*PLACE_COLUMNS, *FEED_MEASURES[feed])
+    """Lines with a valid day, one row each, null places kept (biometric cleaning).
+
+    The day is generated from a one-element array with nulls removed, so a
+    line without a valid day yields no row and the day is parsed once per
+    line (a filter on it would be pushed down and parse it a second time).
+    """
+    rest = [c for c in typed.columns if c != "date"]
+    days = F.explode(F.array_compact(F.array(F.col("date")))).alias("date")
+    return typed.select(*rest, days).select(*PLACE_COLUMNS, *FEED_MEASURES[feed])
 
 
 def clean_feed(inp: RegistryInput, feed: str) -> DataFrame:
