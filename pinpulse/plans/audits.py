@@ -17,24 +17,28 @@ def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw_rows are lines of loaded files; removed = bad_dates + null_keys +
     merged, where merged counts lines summed into a day another line already
-    started.  The totals row comes from a rollup over the tagged counts.
+    started.  Each feed's raw lines are read once: one aggregate per (day,
+    code, place) gives every figure (a group is a cleaned row when its day
+    is valid and its place complete), and the totals row comes from a
+    rollup over the per-feed figures.
     """
     inp = read_registry(spark, data_dir)
     parts = []
     for feed in FEEDS:
         typed = C.typed_lines(C.loaded_lines(inp, feed), feed)
+        groups = typed.groupBy("date", "pincode", "state", "district").agg(F.count(F.lit(1)).alias("lines"))
         valid = F.col("date").isNotNull()
-        null_key = valid & ~C.keys_present() if feed != "biometric" else F.lit(False)
+        placed = C.keys_present() if feed != "biometric" else F.lit(True)
+        kept_rows = F.lit(1) if feed != "biometric" else F.col("lines")
         parts.append(
-            typed.select(
+            groups.select(
                 F.lit(feed).alias("feed"),
-                F.lit(1).alias("raw"),
-                (~valid).cast("int").alias("bad"),
-                null_key.cast("int").alias("nullk"),
-                F.lit(0).alias("cleaned"),
+                F.col("lines").alias("raw"),
+                F.when(~valid, F.col("lines")).otherwise(F.lit(0)).alias("bad"),
+                F.when(valid & ~placed, F.col("lines")).otherwise(F.lit(0)).alias("nullk"),
+                F.when(valid & placed, kept_rows).otherwise(F.lit(0)).alias("cleaned"),
             )
         )
-        parts.append(C.clean_feed(inp, feed).select(F.lit(feed).alias("feed"), F.lit(0).alias("raw"), F.lit(0).alias("bad"), F.lit(0).alias("nullk"), F.lit(1).alias("cleaned")))
     sums = (
         reduce(DataFrame.unionByName, parts)
         .rollup("feed")
