@@ -126,12 +126,19 @@ def activity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rule_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three rule-based detectors' outputs from one read of the inputs."""
-    inp = read_registry(spark, data_dir, feeds=("demographic", "biometric"))
-    demo, bio = in_parallel(
-        lambda: durable(C.clean_feed(inp, "demographic")), lambda: durable(C.clean_feed(inp, "biometric"))
-    )
+def rule_results(
+    spark: SparkSession, data_dir: str, demo: DataFrame | None = None, bio: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The three rule-based detectors' outputs, each feed cleaned once.
+
+    ``demo`` and ``bio`` are materialised cleaned tables when the caller
+    already has them.
+    """
+    if demo is None or bio is None:
+        inp = read_registry(spark, data_dir, feeds=("demographic", "biometric"))
+        demo, bio = in_parallel(
+            lambda: durable(C.clean_feed(inp, "demographic")), lambda: durable(C.clean_feed(inp, "biometric"))
+        )
     return {
         "syndicates": D.flag_bursts(burst_days(demo)),
         "dark_zones": D.dark_zones(demographic_district_activity(demo), DARK_ZONE_QUANTILE),

@@ -221,14 +221,14 @@ def exposure_estimate(
 
 def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records analysed over all cleaned feeds and issues over all detectors."""
-    enrol, demo, bio, rules = in_parallel(
+    enrol, demo, bio = in_parallel(
         lambda: PD._clean(spark, data_dir, "enrolment"),
         lambda: PD._clean(spark, data_dir, "demographic"),
         lambda: PD._clean(spark, data_dir, "biometric"),
-        lambda: PD.rule_results(spark, data_dir),
     )
     cleaned = {"enrolment": enrol, "demographic": demo, "biometric": bio}
-    run = PD.base_run(cleaned["enrolment"])
+    run = PD.base_run(enrol)
+    rules = PD.rule_results(spark, data_dir, demo=demo, bio=bio)
     parts = {
         "records": list(cleaned.values()),
         "issues": [run.flagged, rules["syndicates"], rules["dark_zones"], rules["biometric_gaps"]],
