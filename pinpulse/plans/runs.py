@@ -71,8 +71,12 @@ def registry_run(
     )
     run_out.write("system_summary", summary)
     run_out.commit()
-    counts = [
-        spark.read.parquet(run_out.path(t)).select(F.lit(t).alias("table"), F.lit(run_out.path(t)).alias("path"))
-        for t in run_out.tables
-    ]
-    return reduce(DataFrame.unionByName, counts).groupBy("table", "path").agg(F.count(F.lit(1)).alias("rows"))
+    counts = reduce(
+        DataFrame.unionByName,
+        [spark.read.parquet(run_out.path(t)).select(F.lit(t).alias("table")) for t in run_out.tables],
+    ).groupBy("table").agg(F.count(F.lit(1)).alias("rows"))
+    listed = spark.createDataFrame([(t, run_out.path(t)) for t in run_out.tables], "table string, path string")
+    # An empty table has no rows to count, so it is listed from the run, with 0.
+    return listed.join(counts, "table", "left").select(
+        "table", "path", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    )
