@@ -1,15 +1,15 @@
 """Toxicity: class-conditional Kneser-Ney character models.
 
-Two models predict each byte from the four before it, one as toxic texts have
-it and one as ordinary texts do.  Both discount their own counts and give what
-that frees to one shared Kneser-Ney model of all labelled texts, so an
-expression that is rare in either class hardly moves the score.  A document's
-score is the difference of its two log-likelihoods per byte, turned into a
-probability on labelled documents kept out of the counts.
-
-The counts cover every labelled text that may be learnt from.  Scoring uses
-two tables of fixed size that hold the difference for each run of five bytes,
-and for each context where the run was never seen.
+Two models give the likelihood of every run of five bytes, one as toxic texts
+have it and one as ordinary texts do.  Both discount their own counts and back
+off to one shared estimate, from how many different bytes come before the rest
+of the run in all labelled texts.  So an expression that is rare in either
+class hardly tells them apart.  Differences below ``COMMON`` come from topic and
+language and are taken off.  What is left, per byte of the document, is turned
+into a probability on labelled documents kept out of the counts.
+
+The counts cover every labelled text that may be learnt from.  Scoring looks
+the differences up in a table of fixed size.
 """
 
 from __future__ import annotations
@@ -28,7 +28,11 @@ from pinpulse.session import durable
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Cells of the tables that scoring looks up, as a power of two.
+#: Weight of the shared estimate, in occurrences of an average run.
+BACKOFF = 20.0
+#: Difference of log-likelihoods that common runs have by chance.
+COMMON = 1.5
+#: Cells of the table that scoring looks up, as a power of two.
 TABLE_BITS = 22
 CALIBRATION_SHARE = 5
 
@@ -69,72 +73,43 @@ def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held).groupby("run", as_index=False).sum()
 
 
-def _shared_model(counts: DataFrame) -> DataFrame:
-    """Interpolated Kneser-Ney probability of each run's last byte under both classes' counts."""
-    low = None
-    for k in range(1, ORDER + 1):
-        mask = (1 << (8 * k)) - 1
-        tail = F.col("run").bitwiseAND(F.lit(mask))
-        # Below the longest runs, a run counts once for each byte that precedes it.
-        n = F.sum(F.col("toxic") + F.col("ordinary")) if k == ORDER else F.countDistinct(F.col("run").bitwiseAND(F.lit((mask << 8) | 255)))
-        level = counts.groupBy(tail.alias("r")).agg(n.alias("n")).withColumn("context", F.shiftright("r", 8))
-        seen = level.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-        level = level.join(seen, "context")
-        if low is None:
-            below = F.lit(1 / 256)
-        else:
-            level = level.withColumn("lower", F.col("r").bitwiseAND(F.lit(mask >> 8))).join(low, "lower")
-            below = F.col("p_low")
-        p = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * below) / F.col("total")
-        low = level.select(F.col("r").alias("lower"), p.alias("p_low"))
-    return low.withColumnsRenamed({"lower": "run", "p_low": "shared"})
-
-
-def _tables(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log-likelihood differences by run, and by context for runs never seen.
-
-    Runs that meet in a cell share their mean, weighted by how often they occur.
-    """
-    context = F.shiftright("run", 8)
-    seen = counts.groupBy(context.alias("context")).agg(
-        *[f(c).alias(f"{c}_{n}") for c in ("toxic", "ordinary") for n, f in (("all", F.sum), ("kinds", lambda c: F.count_if(F.col(c) > 0)))]
-    )
-    freed = {c: F.when(F.col(f"{c}_all") > 0, DISCOUNT * F.col(f"{c}_kinds") / F.col(f"{c}_all")).otherwise(1.0) for c in ("toxic", "ordinary")}
-    own = {
-        c: F.when(F.col(f"{c}_all") > 0, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col(f"{c}_all")).otherwise(0.0) for c in freed
-    }
-    p = {c: own[c] + freed[c] * F.col("shared") for c in freed}
-    runs = counts.join(_shared_model(counts), "run").withColumn("context", context).join(seen, "context").select(
-        F.col("run").alias("key"), (F.log(p["toxic"]) - F.log(p["ordinary"])).alias("gain"), (F.col("toxic") + F.col("ordinary")).alias("n")
+def _gains(counts: DataFrame) -> DataFrame:
+    """Difference of the two log-likelihoods of each run beyond ``COMMON``: run, gain, n."""
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count("*").alias("runs")).first()
+    if not total["toxic"] or not total["ordinary"]:
+        return counts.select("run", F.lit(0.0).alias("gain"), F.lit(1).cast("long").alias("n"))
+    tail = F.col("run").bitwiseAND(F.lit((1 << (8 * (ORDER - 1))) - 1))
+    before = counts.groupBy(tail.alias("tail")).agg(F.count("*").alias("kinds"))
+    usual = total["runs"] / max(1, before.count())
+    shared = BACKOFF * (1 + F.col("kinds") / usual) / 2 / (total["toxic"] + total["ordinary"])
+    p = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total[c] + shared for c in ("toxic", "ordinary")}
+    gain = F.log(p["toxic"]) - F.log(p["ordinary"])
+    beyond = F.signum(gain) * F.greatest(F.abs(gain) - COMMON, F.lit(0.0))
+    return counts.withColumn("tail", tail).join(before, "tail").select(
+        "run", beyond.alias("gain"), (F.col("toxic") + F.col("ordinary")).alias("n")
     )
-    contexts = seen.select(
-        F.col("context").alias("key"), (F.log(freed["toxic"]) - F.log(freed["ordinary"])).alias("gain"), (F.col("toxic_all") + F.col("ordinary_all")).alias("n")
-    )
-    return _as_table(runs), _as_table(contexts)
 
 
-def _as_table(rows: DataFrame) -> np.ndarray:
+def _as_table(gains: DataFrame) -> np.ndarray:
+    """Gains by cell; runs that meet in a cell share their mean, weighted by occurrence."""
+
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"cell": _cell(b["key"].to_numpy()), "gain": b["gain"], "n": b["n"]})
+            yield pd.DataFrame({"cell": _cell(b["run"].to_numpy()), "gain": b["gain"], "n": b["n"]})
 
-    cell = rows.mapInPandas(cells, "cell int, gain double, n long").groupBy("cell")
-    found = cell.agg((F.sum(F.col("gain") * F.col("n")) / F.sum("n")).cast("float").alias("gain")).toPandas()
-    table = np.full(1 << TABLE_BITS, np.nan, np.float32)
+    cell = gains.mapInPandas(cells, "cell int, gain double, n long").groupBy("cell")
+    found = cell.agg((F.sum(F.col("gain") * F.col("n")) / F.sum("n")).cast("float").alias("gain")).where("gain <> 0").toPandas()
+    table = np.zeros(1 << TABLE_BITS, np.float32)
     table[found["cell"].to_numpy(np.int64)] = found["gain"]
     return table
 
 
-def _scorer(tables):
+def _scorer(table):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        by_run, by_context = tables.value
         for batch in batches:
             for start, raw in chunks(batch["text"].tolist()):
                 runs, owner = _byte_runs(raw)
-                gain = by_run[_cell(runs)]
-                unseen = np.flatnonzero(np.isnan(gain))
-                gain[unseen] = np.nan_to_num(by_context[_cell(runs[unseen] >> 8)])
-                total = np.bincount(owner, gain, len(raw))
+                total = np.bincount(owner, table.value[_cell(runs)], len(raw))
                 yield pd.DataFrame(
                     {"doc_id": batch["doc_id"].iloc[start : start + len(raw)], "gain": total / np.bincount(owner, minlength=len(raw))}
                 )
@@ -159,7 +134,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         .groupBy("run")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     )
-    tables = docs.sparkSession.sparkContext.broadcast(_tables(counts))
-    scored = durable(docs.select("doc_id", "text").mapInPandas(_scorer(tables), "doc_id long, gain double"))
+    table = docs.sparkSession.sparkContext.broadcast(_as_table(_gains(counts)))
+    scored = durable(docs.select("doc_id", "text").mapInPandas(_scorer(table), "doc_id long, gain double"))
     curve = calibrated(scored.join(small(labels.where(withheld)), "doc_id"), "gain", "toxic", 0.0005)
     return scored.withColumn("score", logistic(F.col("gain"), curve))
