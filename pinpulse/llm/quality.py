@@ -32,11 +32,11 @@ METADATA = ("lang", "source", "length", "line_length", "lines")
 
 
 def _tenths(part: Column, whole: Column, scale: int = 20) -> Column:
-    return F.coalesce(F.least(F.floor(part * scale / whole), F.lit(scale)), F.lit(-1)).cast("int")
+    return F.least(F.floor(part * scale / F.greatest(whole, F.lit(1))), F.lit(scale)).cast("int")
 
 
 def _bins(docs: DataFrame) -> DataFrame:
-    """One row per document with the bin of each feature (missing values: -1)."""
+    """One row per document with the bin of each feature."""
     text = F.coalesce(F.col("text"), F.lit(""))
     kept = lambda chars: F.length(F.translate(text, chars, ""))
     read = docs.select(
@@ -111,7 +111,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held = scored.where(aside)
     curves = {view: calibrated(held, view, "quality", 0.02) for view in ("content", "metadata")}
     share = held.agg(F.avg("quality")).first()[0]
-    prior = log(share / (1 - share)) if share and share < 1 else 0.0
+    both = share is not None and 0 < share < 1
+    prior = log(share / (1 - share)) if both else 0.0
     odds = sum((F.col(view) * slope + offset for view, (slope, offset) in curves.items()), F.lit(-prior))
     score = 1 / (1 + F.exp(-odds))
-    return scored.select("doc_id", (score if prior else F.lit(0.5)).alias("score")).withColumn("keep", F.col("score") >= 0.5)
+    return scored.select("doc_id", (score if both else F.lit(0.5)).alias("score")).withColumn("keep", F.col("score") >= 0.5)

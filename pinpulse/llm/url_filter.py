@@ -113,13 +113,12 @@ def _calibrated_cut(judged: DataFrame) -> float:
     allow, block = sum(r[1] for r in rows), sum(r[2] for r in rows)
     if not allow or not block:
         return 0.0
-    missed, kept, best, cut = 0, block, float(block) / block, rows[0][0]
-    for spot, a, b in rows:
+    missed, kept, best, cut = 0, block, 1.0, rows[0][0] - 1.0
+    for (spot, a, b), (after, _, _) in zip(rows, [*rows[1:], (rows[-1][0] + 2, 0, 0)]):
         missed, kept = missed + a, kept - b
-        error = missed / allow + kept / block
-        if error < best:
-            best, cut = error, spot + 1
-    return (cut - 0.5) * BIN
+        if missed / allow + kept / block < best:
+            best, cut = missed / allow + kept / block, (spot + after) / 2
+    return cut * BIN
 
 
 def judge_urls(pages: DataFrame, rules: list[HostRule]) -> DataFrame:
