@@ -76,9 +76,9 @@ def gap_severity(
     'HIGH' within 0.7 times the cut, else 'MEDIUM'.  ``inclusive=False`` uses
     strict comparisons.
     """
+    # Whole factors on both sides: 0.7 has no exact binary form.
     c = count.cast("double")
-    crit = minimum.cast("double") * F.lit(1.5)
-    high = threshold.cast("double") * F.lit(0.7)
-    if inclusive:
-        return F.when(c <= crit, F.lit("CRITICAL")).when(c <= high, F.lit("HIGH")).otherwise(F.lit("MEDIUM"))
-    return F.when(c < crit, F.lit("CRITICAL")).when(c < high, F.lit("HIGH")).otherwise(F.lit("MEDIUM"))
+    crit = (c * 2, minimum.cast("double") * 3)
+    high = (c * 10, threshold.cast("double") * 7)
+    within = (lambda pair: pair[0] <= pair[1]) if inclusive else (lambda pair: pair[0] < pair[1])
+    return F.when(within(crit), F.lit("CRITICAL")).when(within(high), F.lit("HIGH")).otherwise(F.lit("MEDIUM"))

@@ -81,7 +81,7 @@ def header_check(files: DataFrame) -> DataFrame:
     )
     expected = expected_columns(F.col("feed"))
     with_names = files.select("file_name", "feed", "header", names.alias("names"), expected.alias("expected"))
-    present_in_file_order = F.filter("names", lambda x: F.array_contains(F.col("expected"), x))
+    present_in_file_order = F.filter(F.array_distinct("names"), lambda x: F.array_contains(F.col("expected"), x))
     present_in_expected_order = F.filter("expected", lambda e: F.array_contains(F.col("names"), e))
     return with_names.select(
         "file_name",

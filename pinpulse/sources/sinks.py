@@ -50,21 +50,23 @@ class RunWriter:
         return self.run_id
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    """Id of the latest committed run under ``root``; None before the first."""
+def latest_run(spark: SparkSession, root: str, table: str | None = None) -> str | None:
+    """Id of the latest committed run under ``root`` (that wrote ``table``); None before the first."""
     try:
         log = spark.read.parquet(f"{root.rstrip('/')}/{RUNS_LOG}")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    row = log.agg(F.max("run_id")).first()
-    return row[0] if row else None
+    if table is not None:
+        log = log.where(F.array_contains(F.split("tables", ","), table))
+    row = log.orderBy(F.desc("committed_at"), F.desc("run_id")).first()
+    return row["run_id"] if row else None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """A table of the latest committed run; None when there is none."""
-    run = latest_run(spark, root)
+    """A table of the latest committed run that wrote it; None when there is none."""
+    run = latest_run(spark, root, name)
     if run is None:
         return None
     return spark.read.parquet(f"{root.rstrip('/')}/run={run}/{name}")

@@ -30,6 +30,8 @@ def landed_lines(spark: SparkSession, feed: str, landing_dir: str) -> DataFrame:
         spark.readStream.schema(feed_line_schema(feed))
         .option("maxFilesPerTrigger", 1)
         .option("latestFirst", False)
+        # By default, files a week older than the newest one are ignored.
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 

@@ -23,3 +23,12 @@ def test_fraud_types(spark, case):
         fraud_type_extended(F.col("s"), F.col("a"), F.col("c"), F.col("i"), F.col("w")).alias("e"),
     ).first()
     assert (row.b, row.e) == (base, extended)
+
+
+def test_gap_severity_at_seven_tenths_of_the_cut(spark):
+    from pinpulse.functions.rules import gap_severity
+
+    row = spark.range(1).select(
+        gap_severity(F.lit(63), F.lit(1), F.lit(90.0)).alias("within"), gap_severity(F.lit(63), F.lit(1), F.lit(90.0), inclusive=False).alias("strict")
+    ).first()
+    assert (row["within"], row["strict"]) == ("HIGH", "MEDIUM")

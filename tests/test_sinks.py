@@ -17,3 +17,15 @@ def test_runs_become_current_on_commit(spark, scratch_dir):
     second.commit()
     assert read_table(spark, root, "t").count() == 7
     assert latest_run(spark, root) == second.run_id
+
+
+def test_table_is_read_from_the_latest_run_that_wrote_it(spark, scratch_dir):
+    first = RunWriter(spark, scratch_dir)
+    first.write("kept", spark.range(3))
+    first.commit()
+    second = RunWriter(spark, scratch_dir)
+    second.write("other", spark.range(5))
+    second.commit()
+    assert read_table(spark, scratch_dir, "kept").count() == 3
+    assert read_table(spark, scratch_dir, "other").count() == 5
+    assert read_table(spark, scratch_dir, "missing") is None
