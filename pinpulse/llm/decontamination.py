@@ -94,13 +94,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.8)
         .groupBy("doc_id", "start", F.size("window").alias("length"))
         .agg(F.first("window").alias("window"))
     )
-    windows = durable(windows).withColumn("window_print", _print(F.col("window")))
+    windows = durable(windows.withColumn("window_print", _print(F.col("window"))))
     near = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     by_block = items.select("item_id", "item", "item_print", F.explode(_blocks(F.col("item_print"))).alias("block"))
     pairs = (
         windows.select("*", F.explode(_blocks(F.col("window_print"))).alias("block"))
         .join(small(durable(by_block)), "block")
         .where(near)
+        # Alike prints share several blocks.  Each pair is verified once, and only after the join.
+        .dropDuplicates(["doc_id", "start", "length", "item_id"])
         .withColumn("likeness", _likeness(F.col("window"), F.col("item")))
         .where(F.col("likeness") >= least)
     )
