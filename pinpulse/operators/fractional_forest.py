@@ -6,18 +6,20 @@ broadcast model holds at scale.  Two plans share one in-task kernel
 
 * **Whole trees** (sample size within ``row_budget``).  Trees are dealt to a
   few tree batches; every row is sent once to each batch (the replication
-  factor is the batch count, not the tree count).  A batch task draws each
-  tree's exact sample (the rows with the smallest per-tree hash), grows the
-  tree and routes all rows through it, and returns one partial score per
-  row.
-* **Upper levels, then subtrees** (larger samples).  Rows join each tree by a
-  Bernoulli draw on their hash.  The upper levels grow in Spark: per level, a
+  factor is the batch count, not the tree count).  A batch task grows each
+  tree on its sample, routes all rows through it, and returns one partial
+  score per row.
+* **Upper levels, then subtrees** (larger samples).  The upper levels grow in Spark: per level, a
   pass routes rows through the splits so far and emits per-node partial
   minima and maxima, Spark combines them, and the driver draws the splits of
   this level from the (bounded) node statistics.  A node whose sample fits
   the budget becomes a subtree: its rows are shuffled to one task by
   (tree, node), which finishes the tree and scores them.
 
+Both plans draw the same samples (a row joins a tree by a Bernoulli draw on its
+hash) and the same splits, so they give the same scores; the row budget only
+decides how the work is laid out.
+
 A row's score sums, over trees, its path length divided by c(tree sample
 size); sums are fixed-point integers so their order cannot change a cut.
 The confidence is 2^(-sum / trees): 0.5 for identical inputs.
@@ -38,7 +40,6 @@ from pinpulse.operators.itree import (
     choose_splits,
     depth_limit,
     grow_and_route,
-    hash64,
     in_sample,
     node_stats,
 )
@@ -98,14 +99,14 @@ def _whole_tree_batch(inputs: Sequence[str], trees: int, batches: int, fraction:
         X = pdf[cols].to_numpy(dtype=np.float64)
         h0 = pdf["h0"].to_numpy(dtype=np.int64)
         n = X.shape[0]
-        psi = max(1, int(fraction * n))
         total = np.zeros(n, dtype=np.int64)
         for t in range(batch, trees, batches):
-            key = hash64(h0, t, 11)
-            ins = np.zeros(n, dtype=bool)
-            ins[np.argpartition(key, psi - 1)[:psi] if psi < n else slice(None)] = True
-            plen, _ = grow_and_route(X, ins, seed, t, depth_limit(psi))
-            total += _fixed(_ratio(plen, psi))
+            ins = in_sample(h0, t, fraction)
+            drawn = int(ins.sum())
+            if drawn == 0:
+                continue
+            plen, _ = grow_and_route(X, ins, seed, t, depth_limit(drawn))
+            total += _fixed(_ratio(plen, drawn))
         return pd.DataFrame({"rid": pdf["rid"].to_numpy(), "score": total})
 
     return run
@@ -303,7 +304,7 @@ def fit_and_score_fractional(
     psi = max(1, int(fraction * n))
     score_schema = "rid long, score long"
     if psi <= row_budget:
-        model = FractionalModel(trees, fraction, seed, n, "whole_trees", {t: psi for t in range(trees)})
+        model = FractionalModel(trees, fraction, seed, n, "whole_trees")
         nb = batches or max(1, min(trees, spark.sparkContext.defaultParallelism))
         # One partition per tree batch: batch keys are picked so that Spark's
         # hash partitioning sends each to its own partition, and a fixed

@@ -119,3 +119,14 @@ def test_fractional_whole_trees(spark):
     assert set(sorted(got, key=got.get, reverse=True)[:4]) == {400, 401, 402, 403}
     same, _ = FR.fit_and_score_fractional(feature_frame(spark, np.ones((30, 8))), FEATS, DAILY_KEY, trees=5)
     assert {r.anomaly_confidence for r in same.collect()} == {0.5}
+
+
+def test_row_budget_does_not_change_scores(spark):
+    rows = [(dt.date(2025, 3, 1) + dt.timedelta(days=i), "1", "S", "X", float(i * i % 37), float(i % 11)) for i in range(300)]
+    df = spark.createDataFrame(rows, "date date, pincode string, state string, district string, a double, b double")
+    scores = []
+    for budget in (40, 1000):
+        got, model = FR.fit_and_score_fractional(df, ["a", "b"], DAILY_KEY, trees=12, row_budget=budget)
+        scores.append((model.plan, {r.date: r.anomaly_confidence for r in got.collect()}))
+    assert [plan for plan, _ in scores] == ["upper_levels", "whole_trees"]
+    assert len(scores[0][1]) == 300 and scores[0][1] == scores[1][1]
