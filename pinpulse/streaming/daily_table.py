@@ -1,26 +1,24 @@
 """A daily table kept current by merging deliveries, readable as of any time.
 
-The table is stored as an append-only set of per-delivery daily sums: one
-row per (chunk file, postal code, day, place) with the file's delivery time
-and the merge that wrote it.  Merging a delivery adds its rows; reading sums
-them per key, which adds counts to keys already present and inserts new keys,
-and reading *as of* a time keeps only files delivered by then.  A file that
-was merged before is skipped, so merging the same delivery twice, or
-replaying a streaming micro-batch after a failure, leaves the table
-unchanged.  Nothing is ever deleted; each merge is one Spark append, which
-becomes visible only when its job commits.
+The table is stored as per-delivery daily sums: one row per (chunk file, postal
+code, day, place) with the file's delivery time.  Merging a delivery adds its
+rows; reading sums them per key, which adds counts to keys already present and
+inserts new keys, and reading *as of* a time keeps only files delivered by then.
+
+A merge counts only when its rows and the names of its files are completely
+written (see ``committed``).  A file merged before is skipped, so repeating a
+merge, also after a failure in the middle of it, leaves each file counted once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinpulse.config import DAILY_KEY, FEED_MEASURES
 from pinpulse.operators import cleaning as C
 from pinpulse.sources.feeds import RegistryInput
+from pinpulse.streaming.committed import CommittedTables
 
 
 class DailyTable:
@@ -30,45 +28,35 @@ class DailyTable:
         if feed == "biometric":
             raise ValueError("the biometric feed keeps lines; it has no daily table")
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.tables = CommittedTables(spark, path)
         self.feed = feed
 
-    def deltas(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def merged_files(self) -> DataFrame | None:
-        d = self.deltas()
-        return None if d is None else d.select("file_name").distinct()
-
-    def merge(self, lines: DataFrame, files: DataFrame, batch: str | int | None = None) -> None:
+    def merge(self, lines: DataFrame, files: DataFrame) -> None:
         """Merge the loadable files among ``lines`` (listed in ``files``) not merged yet."""
-        done = self.merged_files()
+        done = self.tables.read("files")
         if done is not None:
             lines = lines.join(done, "file_name", "left_anti")
         inp = RegistryInput(spark=self.spark, lines={self.feed: lines}, chunk_files=files)
         typed = C.typed_lines(C.loaded_lines(inp, self.feed), self.feed)
         per_file = C.daily_sums(typed, self.feed, extra=("file_name",))
-        when = C.loadable_files(inp, self.feed).select("file_name", "delivered_at")
-        tag = str(batch) if batch is not None else uuid.uuid4().hex
-        measures = FEED_MEASURES[self.feed]
-        out = per_file.join(when, "file_name", "inner").select(
-            F.lit(tag).alias("merge_id"), "file_name", "delivered_at", *DAILY_KEY, *measures
-        )
-        out.write.mode("append").parquet(self.path)
+        when = C.loadable_files(inp, self.feed)
+        sums = per_file.join(when, "file_name").select("file_name", "delivered_at", *DAILY_KEY, *FEED_MEASURES[self.feed])
+        merged = lines.select("file_name").distinct().join(when, "file_name", "left_semi")
+        self.tables.append(sums=sums, files=merged)
 
     def read(self, as_of=None) -> DataFrame:
-        """The daily table, or the table as it stood at ``as_of`` (a timestamp)."""
+        """The daily table, or the table as it stood at ``as_of``.
+
+        ``as_of`` is a wall-clock time without a zone, like the delivery times:
+        a datetime or text such as '2025-06-01 09:00:00'.
+        """
         measures = FEED_MEASURES[self.feed]
-        d = self.deltas()
-        if d is None:
+        sums = self.tables.read("sums")
+        if sums is None:
             schema = ", ".join(["date date", "pincode string", "state string", "district string", *[f"{m} bigint" for m in measures]])
             return C.with_total(self.spark.createDataFrame([], schema), self.feed)
         if as_of is not None:
-            d = d.where(F.col("delivered_at") <= F.lit(as_of).cast("timestamp_ntz"))
-        sums = d.groupBy(*DAILY_KEY).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-        return C.with_total(sums, self.feed)
+            # As text, since a datetime would be shifted to the session's time zone.
+            sums = sums.where(F.col("delivered_at") <= F.lit(str(as_of)).cast("timestamp_ntz"))
+        daily = sums.groupBy(*DAILY_KEY).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+        return C.with_total(daily, self.feed)

@@ -56,7 +56,7 @@ def start_ingest(
     table = DailyTable(spark, table_path, feed)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, files, batch_id)
+        table.merge(batch, files)
         if after_merge is not None:
             after_merge(batch, batch_id)
 

@@ -21,6 +21,7 @@ from pinpulse.functions.rules import fraud_type_base, risk_level
 from pinpulse.operators import features as FT
 from pinpulse.operators import forest as FF
 from pinpulse.operators.anomalies import run_detector
+from pinpulse.streaming.committed import CommittedTables
 from pinpulse.streaming.daily_table import DailyTable
 
 
@@ -62,8 +63,11 @@ def score_days(daily: DataFrame, new_keys: DataFrame, model: FrozenDetector) ->
     )
 
 
-def scoring_step(table: DailyTable, model: FrozenDetector, scores_path: str, files: DataFrame):
-    """A micro-batch step: score the batch's loadable days and append them."""
+def scoring_step(table: DailyTable, model: FrozenDetector, scores: CommittedTables, files: DataFrame):
+    """A micro-batch step: add the batch's scored loadable days to the table ``days``.
+
+    A micro-batch that Spark repeats after a failure is added once.
+    """
 
     def step(batch: DataFrame, batch_id: int) -> None:
         keys = batch.join(files.select("file_name"), "file_name", "left_semi").select(
@@ -73,6 +77,6 @@ def scoring_step(table: DailyTable, model: FrozenDetector, scores_path: str, fil
             F.col("date").isNotNull()
         )
         out = score_days(table.read(), new_keys, model).withColumn("scored_in_batch", F.lit(int(batch_id)))
-        out.write.mode("append").parquet(scores_path)
+        scores.append(label=str(batch_id), days=out)
 
     return step
