@@ -23,6 +23,10 @@ from pinpulse.config import FEED_MEASURES, PLACE_COLUMNS
 from pinpulse.sources.feeds import CHUNK_FILES_SCHEMA, feed_line_schema
 
 CORRUPT = "_corrupt_line"
+#: A file that cannot be read gives no lines and no header, and the others are still read.
+TOLERANT = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+#: One cell of a line: quoted text, in which commas count as text, or all up to the next comma.
+CELL = r'(?>"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +56,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scanned_file_name() -> F.Column:
+    """The plain name of the file a row comes from (Spark gives it URL-encoded)."""
+    encoded = F.replace(F.element_at(F.split("_metadata.file_path", "/"), -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
 def header_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path, file_name, header, delivered_at`` for every file in the folder.
 
@@ -61,18 +71,19 @@ def header_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = list_files(spark, folder)
     first = (
-        spark.read.text(folder)
+        spark.read.options(**TOLERANT)
+        .text(folder)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            scanned_file_name(),
             F.col("_metadata.file_block_start").alias("block_start"),
             "value",
             F.monotonically_increasing_id().alias("seq"),
         )
         .where(F.col("block_start") == 0)
-        .groupBy("file_path")
+        .groupBy("file_name")
         .agg(F.min_by("value", "seq").alias("header"))
     )
-    return files.join(first, "file_path", "left")
+    return files.join(first, "file_name", "left")
 
 
 def _normalise(name: str) -> str:
@@ -98,14 +109,18 @@ def read_chunk_folder_if_present(spark: SparkSession, folder: str, feed: str):
     return lines, files
 
 
-def read_chunk_folder(spark: SparkSession, folder: str, feed: str) -> tuple[DataFrame, DataFrame]:
+def read_chunk_folder(
+    spark: SparkSession, folder: str, feed: str, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The feed's lines (raw layout, all cells text) and its chunk-file list.
 
-    Driver work is one small collect of distinct header lines (bounded by
-    the variety of headers, not by files or lines); each header group is one
-    multi-file CSV scan.
+    Files named in ``known`` (file_name) are passed over.  Each group of files
+    with the same header is one CSV scan; the driver holds the file paths, as it
+    does for any scan.  An unreadable file is listed without a header.
     """
     heads = header_lines(spark, folder)
+    if known is not None:
+        heads = heads.join(known, "file_name", "left_anti")
     chunk_files = heads.select("file_name", F.lit(feed).alias("feed"), "header", "delivered_at")
     groups = (
         heads.where(F.col("header").isNotNull())
@@ -127,13 +142,17 @@ def read_chunk_folder(spark: SparkSession, folder: str, feed: str) -> tuple[Data
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT)
             .option("enforceSchema", True)
+            .option("escape", '"')
+            .option("multiLine", True)
+            .options(**TOLERANT)
             .csv(g["paths"])
         )
-        surplus = F.regexp_extract(F.col(CORRUPT), r"^(?:[^,]*,){%d}[^,]*(,.*)$" % (len(names) - 1), 1)
+        line = F.regexp_replace(CORRUPT, r"[\r\n]+$", "")
+        surplus = F.regexp_extract(line, r"^(?:%s,){%d}%s(,[\s\S]*)$" % (CELL, len(names) - 1, CELL), 1)
         cols = {n: F.col(f"c{i}") for i, n in reversed(list(enumerate(names)))}
         parts.append(
             raw.select(
-                F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+                scanned_file_name(),
                 *[(cols[w] if w in cols else F.lit(None).cast("string")).alias(w) for w in wanted],
                 F.when(surplus != "", surplus).alias("overflow"),
             )
@@ -144,11 +163,19 @@ def read_chunk_folder(spark: SparkSession, folder: str, feed: str) -> tuple[Data
 
 
 def convert_chunk_folder(spark: SparkSession, folder: str, feed: str, out_dir: str, lines_table: str) -> None:
-    """Store a chunk folder as the feed's Parquet table, plus its chunk-file list.
+    """Add a chunk folder's new files to the feed's Parquet table and to the chunk-file list.
 
-    The lines table must not exist yet; the chunk-file list is appended to
-    ``out_dir/chunk_files.parquet`` so the three feeds can share it.
+    The list ``out_dir/chunk_files.parquet`` is shared by the three feeds.  A
+    folder can be converted again after each delivery: files with stored lines
+    are not read again, and files on the list are not listed again, so a
+    conversion that was stopped between the two steps is completed by the next.
     """
-    lines, files = read_chunk_folder(spark, folder, feed)
-    lines.write.mode("errorifexists").parquet(f"{out_dir}/{lines_table}.parquet")
-    files.select(*[f.name for f in CHUNK_FILES_SCHEMA.fields]).write.mode("append").parquet(f"{out_dir}/chunk_files.parquet")
+    lines_path, list_path = f"{out_dir}/{lines_table}.parquet", f"{out_dir}/chunk_files.parquet"
+    stored = spark.read.parquet(lines_path).select("file_name").distinct() if folder_exists(spark, lines_path) else None
+    lines, _ = read_chunk_folder(spark, folder, feed, stored)
+    lines.write.mode("append").parquet(lines_path)
+    listed = None
+    if folder_exists(spark, list_path):
+        listed = spark.read.parquet(list_path).where(F.col("feed") == F.lit(feed)).select("file_name")
+    _, files = read_chunk_folder(spark, folder, feed, listed)
+    files.select(*[f.name for f in CHUNK_FILES_SCHEMA.fields]).write.mode("append").parquet(list_path)

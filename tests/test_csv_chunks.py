@@ -54,3 +54,25 @@ def test_convert_then_clean(spark, scratch_dir):
     inp = read_registry(spark, out, feeds=("enrolment",))
     rows = clean_feed(inp, "enrolment").collect()
     assert [(r.total_enrolment, r.age_0_5, r.age_5_17, r.age_18_greater) for r in rows] == [(72, 12, 24, 36)]
+
+
+def test_two_deliveries_with_awkward_files(spark, scratch_dir):
+    from pinpulse.operators.cleaning import clean_feed
+    from pinpulse.sources.csv_chunks import convert_chunk_folder
+    from pinpulse.sources.feeds import read_registry
+
+    folder, out = os.path.join(scratch_dir, "enrolment"), os.path.join(scratch_dir, "tables")
+    os.makedirs(folder)
+    head = "date,state,district,pincode,age_0_5,age_5_17,age_18_greater\n"
+    write(folder, "two words.csv", head + "01-03-2025,S,X,100001,1,2,3\n")
+    write(folder, "quoted.csv", head + '01-03-2025,S,"A, B, ""C""",100002,1,2\n')
+    with open(os.path.join(folder, "broken.csv.gz"), "wb") as f:
+        f.write(b"deliberately not a gzip file")
+    convert_chunk_folder(spark, folder, "enrolment", out, "enrolment_rows")
+    write(folder, "later.csv", head + "01-03-2025,S,X,100001,10,20,30\n")
+    for _ in range(2):  # The second time there is nothing new.
+        convert_chunk_folder(spark, folder, "enrolment", out, "enrolment_rows")
+    inp = read_registry(spark, out, feeds=("enrolment",))
+    got = {(r.district, r.pincode): r.total_enrolment for r in clean_feed(inp, "enrolment").collect()}
+    assert got == {("X", "100001"): 66, ('A, B, "C"', "100002"): 3}
+    assert sorted(r.file_name for r in inp.files().collect()) == ["broken.csv.gz", "later.csv", "quoted.csv", "two words.csv"]
