@@ -18,6 +18,8 @@ from pinpulse.functions.parsing import parse_count, parse_day
 from pinpulse.sources.feeds import RegistryInput
 
 CSV_SUFFIX = ".csv"
+#: Most names of left-out files that are sent to every executor.
+BROADCAST_FILES = 100_000
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:
@@ -28,9 +30,7 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 def loadable_files(inp: RegistryInput, feed: str) -> DataFrame:
     """The feed's chunk files that cleaning reads: ``file_name, delivered_at``.
 
-    The file list is small next to the lines; the semi join that uses it is
-    left to adaptive execution, which broadcasts it once its real size is
-    known to be small.
+    It grows with the deliveries, so lines are not joined with it; see ``left_out_files``.
     """
     files = inp.files().where(
         (F.col("feed") == F.lit(feed)) & F.col("file_name").endswith(CSV_SUFFIX)
@@ -40,10 +40,35 @@ def loadable_files(inp: RegistryInput, feed: str) -> DataFrame:
     )
 
 
+def left_out_files(inp: RegistryInput, feed: str) -> DataFrame:
+    """Names of '.csv' files with lines that cleaning does not read.
+
+    They come from one row per file.  They are few, so their names are sent to
+    every executor, and the lines they are compared with stay where they are.
+    Only beyond ``BROADCAST_FILES`` does Spark choose the join by itself.
+    """
+    per_file = csv_lines(inp, feed).groupBy("file_name").agg(F.bool_or(F.col("overflow").isNotNull()).alias("over_long"))
+    listed = inp.files().where(F.col("feed") == F.lit(feed)).select("file_name", F.lit(True).alias("listed"))
+    out = per_file.join(listed, "file_name", "left").where(F.col("over_long") | F.col("listed").isNull()).select("file_name").distinct()
+    names = out.limit(BROADCAST_FILES + 1).collect()
+    if len(names) > BROADCAST_FILES:
+        return out
+    return F.broadcast(inp.spark.createDataFrame(names, "file_name string"))
+
+
+def csv_lines(inp: RegistryInput, feed: str) -> DataFrame:
+    return inp.feed(feed).where(F.col("file_name").endswith(CSV_SUFFIX))
+
+
 def loaded_lines(inp: RegistryInput, feed: str) -> DataFrame:
     """Raw lines of the feed's loadable files, repeats kept."""
-    keep = loadable_files(inp, feed).select("file_name")
-    return inp.feed(feed).join(keep, "file_name", "left_semi")
+    return csv_lines(inp, feed).join(left_out_files(inp, feed), "file_name", "left_anti")
+
+
+def kept_lines(inp: RegistryInput, feed: str) -> DataFrame:
+    """The typed lines that the cleaned table is made from."""
+    typed = typed_lines(loaded_lines(inp, feed), feed).where(F.col("date").isNotNull())
+    return typed if feed == "biometric" else typed.where(keys_present())
 
 
 def typed_lines(lines: DataFrame, feed: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pinpulse.config import FEED_MEASURES, FEEDS, PLACE_COLUMNS
 from pinpulse.functions.parsing import parse_day
-from pinpulse.operators.cleaning import CSV_SUFFIX, keys_present
+from pinpulse.operators.cleaning import CSV_SUFFIX, csv_lines, keys_present, left_out_files
 from pinpulse.sources.feeds import RegistryInput
 
 
@@ -105,14 +105,8 @@ def quarantine_lines(inp: RegistryInput) -> DataFrame:
     for feed in FEEDS:
         if feed not in inp.lines:
             continue
-        lines = inp.feed(feed).where(F.col("file_name").endswith(CSV_SUFFIX))
-        listed = inp.files().where(F.col("feed") == F.lit(feed)).select("file_name")
-        bad_files = (
-            lines.where(F.col("overflow").isNotNull()).select("file_name").distinct()
-            .unionByName(lines.select("file_name").distinct().join(listed, "file_name", "left_anti"))
-            .withColumn("rejected", F.lit(True))
-        )
-        tagged = lines.join(bad_files.distinct(), "file_name", "left")
+        bad_files = left_out_files(inp, feed).withColumn("rejected", F.lit(True))
+        tagged = csv_lines(inp, feed).join(bad_files, "file_name", "left")
         day = parse_day("date")
         reason = F.when(F.col("rejected").isNotNull(), F.lit("rejected_file")).when(
             day.isNull(), F.lit("bad_date")

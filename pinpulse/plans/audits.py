@@ -83,10 +83,10 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _coverage(spark: SparkSession, data_dir: str, sketch_lg_k: int | None) -> DataFrame:
     inp = read_registry(spark, data_dir)
-    parts = [
-        C.clean_feed(inp, feed).select(F.lit(feed).alias("feed"), "date", "state", "district")
-        for feed in FEEDS
-    ]
+    # A cleaned table has the days and places of the lines it is made from.
+    parts = [C.kept_lines(inp, feed).select(F.lit(feed).alias("feed"), "date", "state", "district") for feed in FEEDS]
+    if sketch_lg_k is None:
+        parts = [part.distinct() for part in parts]
     placed = F.col("state").isNotNull() & F.col("district").isNotNull()
     if sketch_lg_k is None:
         distinct = [

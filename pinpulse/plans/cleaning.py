@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +14,11 @@ from pinpulse.config import FEEDS
 from pinpulse.operators import cleaning as C
 from pinpulse.operators import ingest as I
 from pinpulse.plans import in_parallel
-from pinpulse.sources.feeds import read_registry
+from pinpulse.sources.feeds import RegistryInput, read_registry
 from pinpulse.sources.sinks import RunWriter
 
+LOG = logging.getLogger(__name__)
+
 CLEANED_ORDER = {
     "enrolment": ["pincode", "date", "state", "district"],
     "demographic": ["date", "pincode", "state", "district"],
@@ -104,22 +109,34 @@ def spark_feeds(spark: SparkSession) -> DataFrame:
 def cleaning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all three feeds, write the cleaned tables, and report per feed.
 
-    The three feeds are cleaned and written concurrently; a feed whose table
-    is missing reads as empty, so it does not stop the others and its
-    report row shows zeros.  Tables go to a new
+    The three feeds are cleaned and written concurrently.  A feed that cannot
+    be read does not stop the others: the failure is logged, its table of an
+    earlier run stays current, and its report row shows nothing loaded.  Only
+    when all three fail does the run fail.  Tables go to a new
     run folder under ``out_dir`` (default ``<warehouse>/registry``) and
     become current only when the run commits, so a rerun after an
     interruption leaves no partial or doubled output (see ``sinks``).
     """
     run = RunWriter(spark, out_dir or default_out_dir(spark))
-    inp = read_registry(spark, data_dir)
-
-    def clean_one(feed: str):
-        return run.write(f"cleaned_{feed}", C.clean_feed(inp, feed), CLEANED_ORDER[feed])
-
-    tables = in_parallel(*[(lambda f=feed: clean_one(f)) for feed in FEEDS])
+    readable: dict[str, DataFrame] = {}
+    tables: dict[str, DataFrame] = {}
+    failures = []
+
+    def clean_one(feed: str) -> None:
+        try:
+            inp = read_registry(spark, data_dir, feeds=(feed,))
+            tables[feed] = run.write(f"cleaned_{feed}", C.clean_feed(inp, feed), CLEANED_ORDER[feed])
+            readable[feed] = inp.feed(feed)
+        except (PySparkException, Py4JJavaError) as failure:
+            LOG.warning("the %s feed was not cleaned: %s", feed, failure)
+            failures.append(failure)
+
+    in_parallel(*[(lambda f=feed: clean_one(f)) for feed in FEEDS])
+    if not tables:
+        raise failures[0]
     run.commit()
-    return cleaning_report(inp, dict(zip(FEEDS, tables)))
+    files = read_registry(spark, data_dir, feeds=()).chunk_files
+    return cleaning_report(RegistryInput(spark=spark, lines=readable, chunk_files=files), tables)
 
 
 def default_out_dir(spark: SparkSession) -> str:

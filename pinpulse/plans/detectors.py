@@ -83,6 +83,20 @@ def biometric_activity(clean_bio: DataFrame) -> DataFrame:
     return D.district_counts(clean_bio, BIO, "total_updates")
 
 
+def biometric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``biometric_activity`` of the raw feed, with one row stored per district.
+
+    The lines are counted as they are read, and never stored themselves.
+    Rows without a place are counted too, under null names.
+    """
+    clean = C.clean_feed(read_registry(spark, data_dir, feeds=("biometric",)), "biometric")
+    return durable(D.district_counts(clean, BIO, "total_updates", drop_null_places=False))
+
+
+def placed(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("state").isNotNull() & F.col("district").isNotNull())
+
+
 def district_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postal-code days with corrections per (state, district), and corrections made."""
     return demographic_district_activity(_clean(spark, data_dir, "demographic"))
@@ -90,7 +104,7 @@ def district_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def biometric_district_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Biometric update rows per (state, district), and updates made."""
-    return biometric_activity(_clean(spark, data_dir, "biometric"))
+    return placed(biometric_counts(spark, data_dir))
 
 
 def digital_dark_zones(spark: SparkSession, data_dir: str, p: float = DARK_ZONE_QUANTILE) -> DataFrame:
@@ -108,46 +122,46 @@ def dark_zones_approx(
 
 def biometric_compliance_gaps(spark: SparkSession, data_dir: str, p: float = GAP_QUANTILE) -> DataFrame:
     """The bottom 15% of districts by biometric rows, graded by severity."""
-    counts = biometric_activity(_clean(spark, data_dir, "biometric")).select("state", "district", "update_count")
+    counts = placed(biometric_counts(spark, data_dir)).select("state", "district", "update_count")
     return D.compliance_gaps(counts, p, inclusive=True)
 
 
 def biometric_compliance_gaps_strict(spark: SparkSession, data_dir: str, p: float = GAP_QUANTILE) -> DataFrame:
     """Compliance gaps with strict comparisons throughout."""
-    counts = biometric_activity(_clean(spark, data_dir, "biometric")).select("state", "district", "update_count")
+    counts = placed(biometric_counts(spark, data_dir)).select("state", "district", "update_count")
     return D.compliance_gaps(counts, p, inclusive=False)
 
 
 def activity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact cut points of district activity for the demographic and biometric feeds."""
-    demo, bio = in_parallel(lambda: _clean(spark, data_dir, "demographic"), lambda: _clean(spark, data_dir, "biometric"))
+    demo, bio = in_parallel(lambda: _clean(spark, data_dir, "demographic"), lambda: biometric_counts(spark, data_dir))
     return D.activity_cuts(demographic_district_activity(demo), "demographic").unionByName(
-        D.activity_cuts(biometric_activity(bio), "biometric")
+        D.activity_cuts(placed(bio), "biometric")
     )
 
 
-def rule_results(
-    spark: SparkSession, data_dir: str, demo: DataFrame | None = None, bio: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """The three rule-based detectors' outputs, each feed cleaned once.
-
-    ``demo`` and ``bio`` are materialised cleaned tables when the caller
-    already has them.
-    """
-    if demo is None or bio is None:
-        inp = read_registry(spark, data_dir, feeds=("demographic", "biometric"))
-        demo, bio = in_parallel(
-            lambda: durable(C.clean_feed(inp, "demographic")), lambda: durable(C.clean_feed(inp, "biometric"))
-        )
+def demographic_rules(demo: DataFrame) -> dict[str, DataFrame]:
+    """The two detectors that read the cleaned demographic feed."""
     return {
         "syndicates": D.flag_bursts(burst_days(demo)),
         "dark_zones": D.dark_zones(demographic_district_activity(demo), DARK_ZONE_QUANTILE),
-        "biometric_gaps": D.compliance_gaps(
-            biometric_activity(bio).select("state", "district", "update_count"), GAP_QUANTILE
-        ),
     }
 
 
+def all_rules(demo: DataFrame, bio_counts: DataFrame) -> dict[str, DataFrame]:
+    """The three rule-based detectors on cleaned corrections and ``biometric_counts``."""
+    gaps = D.compliance_gaps(placed(bio_counts).select("state", "district", "update_count"), GAP_QUANTILE)
+    return {**demographic_rules(demo), "biometric_gaps": gaps}
+
+
+def rule_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three rule-based detectors' outputs, each feed cleaned once."""
+    demo, bio = in_parallel(
+        lambda: _clean(spark, data_dir, "demographic"), lambda: biometric_counts(spark, data_dir)
+    )
+    return all_rules(demo, bio)
+
+
 def affected_districts_of(results: dict[str, DataFrame]) -> DataFrame:
     """Distinct flagged districts with the detectors that flagged each."""
     tags = ("syndicates", "dark_zones", "biometric_gaps")

@@ -74,7 +74,8 @@ def summary_counts(parts: dict[str, DataFrame]) -> DataFrame:
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row run summary: unusual days, critical ones, burst district-days, dark zones."""
     run, rules = in_parallel(
-        lambda: PD.profile_run(spark, data_dir, "base"), lambda: PD.rule_results(spark, data_dir)
+        lambda: PD.profile_run(spark, data_dir, "base"),
+        lambda: PD.demographic_rules(PD._clean(spark, data_dir, "demographic")),
     )
     return summary_counts(
         {
@@ -224,19 +225,17 @@ def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     enrol, demo, bio = in_parallel(
         lambda: PD._clean(spark, data_dir, "enrolment"),
         lambda: PD._clean(spark, data_dir, "demographic"),
-        lambda: PD._clean(spark, data_dir, "biometric"),
+        lambda: PD.biometric_counts(spark, data_dir),
     )
-    cleaned = {"enrolment": enrol, "demographic": demo, "biometric": bio}
-    run = PD.base_run(enrol)
-    rules = PD.rule_results(spark, data_dir, demo=demo, bio=bio)
-    parts = {
-        "records": list(cleaned.values()),
-        "issues": [run.flagged, rules["syndicates"], rules["dark_zones"], rules["biometric_gaps"]],
-    }
-    tagged = [df.select(F.lit(k).alias("part")) for k, dfs in parts.items() for df in dfs]
-    return reduce(DataFrame.unionByName, tagged).agg(
-        F.count_if(F.col("part") == "records").cast("bigint").alias("records_analysed"),
-        F.count_if(F.col("part") == "issues").cast("bigint").alias("issues"),
+    rules = PD.all_rules(demo, bio)
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    counted = [
+        *[df.select(one.alias("records"), none.alias("issues")) for df in (enrol, demo)],
+        bio.select(F.col("update_count").alias("records"), none.alias("issues")),
+        *[df.select(none.alias("records"), one.alias("issues")) for df in (PD.base_run(enrol).flagged, *rules.values())],
+    ]
+    return reduce(DataFrame.unionByName, counted).agg(
+        F.coalesce(F.sum("records"), none).alias("records_analysed"), F.coalesce(F.sum("issues"), none).alias("issues")
     )
 
 

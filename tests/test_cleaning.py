@@ -1,11 +1,14 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
-from builders import T0, header, line, registry
+from builders import T0, header, line, registry, write_registry
 from pinpulse.operators import cleaning as C
 from pinpulse.operators import ingest as I
+from pinpulse.plans.cleaning import cleaning_run
 from pinpulse.sources.feeds import CHUNK_FILES_SCHEMA
+from pinpulse.sources.sinks import read_table
 
 D = dt.date(2025, 3, 2)
 
@@ -108,3 +111,32 @@ def test_cleaning_is_order_and_partition_free(spark):
     inp.lines["enrolment"] = inp.lines["enrolment"].repartition(5, F.rand(3)).orderBy(F.rand(4))
     b = C.clean_feed(inp, "enrolment")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_raw_lines_are_not_shuffled_before_they_are_summed(spark):
+    rows = [line("a.csv", "01-03-2025", "S", "X", "1", "1", "2"), line("b.csv", "01-03-2025", "S", "X", "1", "1", "2", overflow=",x")]
+    inp = registry(spark, {"demographic": rows})
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = C.clean_feed(inp, "demographic")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_broken_feed_does_not_stop_the_others(spark, scratch_dir):
+    lines = {
+        "enrolment": [line("e.csv", "01-03-2025", "S", "X", "1", "1", "2", "3")],
+        "demographic": [line("d.csv", "01-03-2025", "S", "X", "1", "1", "2")],
+    }
+    folder = write_registry(registry(spark, lines), f"{scratch_dir}/tables")
+    os.makedirs(f"{scratch_dir}/broken")
+    for name in ("enrolment_rows", "demographic_rows", "chunk_files"):
+        os.symlink(f"{folder}/{name}.parquet", f"{scratch_dir}/broken/{name}.parquet")
+    with open(f"{scratch_dir}/broken/biometric_rows.parquet", "w") as f:
+        f.write("deliberately not a Parquet file")
+    report = {r.feed: r.cleaned_rows for r in cleaning_run(spark, f"{scratch_dir}/broken", f"{scratch_dir}/out").collect()}
+    assert report == {"enrolment": 1, "demographic": 1, "biometric": 0}
+    assert read_table(spark, f"{scratch_dir}/out", "cleaned_enrolment").count() == 1
+    assert read_table(spark, f"{scratch_dir}/out", "cleaned_biometric") is None
