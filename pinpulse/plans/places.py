@@ -83,10 +83,19 @@ def standard_place_names(spark: SparkSession, data_dir: str, out_path: str | Non
     return spark.read.parquet(out_path)
 
 
+def place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard names per spelling, stored once for jobs that rename several tables."""
+    return durable(standard_names(_monthly_lines(spark, data_dir)).drop("lines"))
+
+
+def renamed(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """``rows`` with the standard names of their places; rows without a place go."""
+    matched = rows.join(names, PLACE).drop(*PLACE)
+    return matched.withColumnsRenamed({"standard_state": "state", "standard_district": "district"})
+
+
 def _renamed(counts: DataFrame) -> DataFrame:
-    names = standard_names(counts).drop("lines")
-    renamed = counts.join(names, PLACE).drop(*PLACE)
-    return renamed.withColumnsRenamed({"standard_state": "state", "standard_district": "district"})
+    return renamed(counts, standard_names(counts).drop("lines"))
 
 
 def placeholder_share_by_month(spark: SparkSession, data_dir: str, min_districts: int = 3) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,8 @@ from pinpulse.plans.cleaning import CLEANED_ORDER, default_out_dir
 from pinpulse.sources.feeds import read_registry
 from pinpulse.sources.sinks import RunWriter
 
+LOG = logging.getLogger(__name__)
+
 
 def registry_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: str = "base"
@@ -30,46 +36,63 @@ def registry_run(
     when the run commits: cleaned_<feed>, quarantine, ghost_villages (most
     suspicious first), correction_syndicates, digital_dark_zones and
     biometric_compliance_gaps (least active first), and system_summary.
-    Returns one row per table with its path and row count.
+
+    A step that fails is logged, and the steps that need its table are left
+    out; their tables of an earlier run stay current, and their counts are
+    missing from the summary.  Only when no feed can be cleaned does the run
+    fail.  Returns one row per written table with its path and row count.
     """
     run_out = RunWriter(spark, out_dir or default_out_dir(spark))
-    inp = read_registry(spark, data_dir)
-    steps = [
-        (lambda f=feed: run_out.write(f"cleaned_{f}", C.clean_feed(inp, f), CLEANED_ORDER[f])) for feed in FEEDS
-    ]
-    steps.append(lambda: run_out.write("quarantine", I.quarantine_lines(inp)))
-    enrol, demo, bio, _ = in_parallel(*steps)
-
-    def model_branch():
-        run = PD.extended_run(enrol) if profile == "extended" else PD.base_run(enrol)
-        flagged = PD.flagged_days(run, profile)
-        return {"ghost_villages": run_out.write("ghost_villages", flagged, [F.desc("anomaly_confidence"), *DAILY_KEY])}
-
-    def rules_branch():
-        order = ["update_count", "state", "district"]
-        gaps = PD.D.compliance_gaps(PD.biometric_activity(bio).select("state", "district", "update_count"), PD.GAP_QUANTILE)
-        return {
-            "correction_syndicates": run_out.write(
-                "correction_syndicates", PD.D.flag_bursts(PD.burst_days(demo)), ["date", "state", "district"]
-            ),
-            "digital_dark_zones": run_out.write(
-                "digital_dark_zones", PD.D.dark_zones(PD.demographic_district_activity(demo), PD.DARK_ZONE_QUANTILE), order
-            ),
-            "biometric_compliance_gaps": run_out.write("biometric_compliance_gaps", gaps, order),
-        }
-
-    model_tables, rule_tables = in_parallel(model_branch, rules_branch)
-    written = {**model_tables, **rule_tables}
-    summary = PR.summary_counts(
-        {
-            "total_ghost_villages": written["ghost_villages"],
-            "critical_threats": written["ghost_villages"].where(F.col("risk_level") == "CRITICAL"),
-            "syndicate_locations": written["correction_syndicates"],
-            "digital_dark_zones": written["digital_dark_zones"],
-            "biometric_gaps": written["biometric_compliance_gaps"],
-        }
+    written: dict[str, DataFrame] = {}
+    failures = []
+
+    def write(name: str, build: Callable[[], DataFrame], order: list | None = None) -> None:
+        try:
+            written[name] = run_out.write(name, build(), order)
+        except (PySparkException, Py4JJavaError) as failure:
+            LOG.warning("table %s was not written: %s", name, failure)
+            failures.append(failure)
+
+    def clean(feed: str) -> None:
+        write(f"cleaned_{feed}", lambda: C.clean_feed(read_registry(spark, data_dir, feeds=(feed,)), feed), CLEANED_ORDER[feed])
+
+    in_parallel(
+        *[lambda f=feed: clean(f) for feed in FEEDS],
+        lambda: write("quarantine", lambda: I.quarantine_lines(read_registry(spark, data_dir))),
     )
-    run_out.write("system_summary", summary)
+    enrol, demo, bio = (written.get(f"cleaned_{feed}") for feed in FEEDS)
+    if enrol is None and demo is None and bio is None:
+        raise failures[0]
+
+    def flagged() -> DataFrame:
+        return PD.flagged_days(PD.extended_run(enrol) if profile == "extended" else PD.base_run(enrol), profile)
+
+    def gaps() -> DataFrame:
+        return PD.D.compliance_gaps(PD.biometric_activity(bio).select("state", "district", "update_count"), PD.GAP_QUANTILE)
+
+    least_active = ["update_count", "state", "district"]
+    steps = []
+    if enrol is not None:
+        steps.append(lambda: write("ghost_villages", flagged, [F.desc("anomaly_confidence"), *DAILY_KEY]))
+    if demo is not None:
+        rules = PD.demographic_rules(demo)
+        steps.append(lambda: write("correction_syndicates", lambda: rules["syndicates"], ["date", "state", "district"]))
+        steps.append(lambda: write("digital_dark_zones", lambda: rules["dark_zones"], least_active))
+    if bio is not None:
+        steps.append(lambda: write("biometric_compliance_gaps", gaps, least_active))
+    in_parallel(*steps)
+
+    ghosts = written.get("ghost_villages")
+    counted = {
+        "total_suspicious_events" if profile == "extended" else "total_ghost_villages": ghosts,
+        "critical_threats": None if ghosts is None else ghosts.where(F.col("risk_level") == "CRITICAL"),
+        "syndicate_locations": written.get("correction_syndicates"),
+        "digital_dark_zones": written.get("digital_dark_zones"),
+        "biometric_gaps": written.get("biometric_compliance_gaps"),
+    }
+    found = {name: table for name, table in counted.items() if table is not None}
+    if found:
+        run_out.write("system_summary", PR.summary_counts(found))
     run_out.commit()
     counts = reduce(
         DataFrame.unionByName,

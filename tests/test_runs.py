@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from builders import line, registry, write_registry
 
 from pinpulse.plans import cleaning, detectors, runs
 from pinpulse.sources.sinks import latest_run, read_table
@@ -30,6 +31,21 @@ def test_registry_run_tables(spark, small, scratch_dir):
     assert all(a.anomaly_confidence >= b.anomaly_confidence for a, b in zip(ghosts, ghosts[1:]))
 
 
+def test_one_unreadable_feed_stops_neither_run(spark, scratch_dir):
+    # The lines, and the broken table, are made up for the test.
+    rows = {"enrolment": [line("e.csv", "01-03-2025", "S", "A", "1", "1", "1", "1")], "demographic": [line("d.csv", "01-03-2025", "S", "A", "1", "1", "1")]}
+    write_registry(registry(spark, rows), scratch_dir)
+    with open(os.path.join(scratch_dir, "biometric_rows.parquet", "part-broken.parquet"), "wb") as broken:
+        broken.write(b"not a table")
+    listed = {r.table: r.rows for r in runs.registry_run(spark, scratch_dir, out_dir=f"{scratch_dir}/results").collect()}
+    assert listed["cleaned_enrolment"] == listed["cleaned_demographic"] == listed["digital_dark_zones"] == 1
+    assert not {"cleaned_biometric", "biometric_compliance_gaps"} & set(listed)
+    summary = read_table(spark, f"{scratch_dir}/results", "system_summary").first()
+    assert summary.digital_dark_zones == 1 and "biometric_gaps" not in summary
+    report = {r.feed: r.cleaned_rows for r in cleaning.cleaning_run(spark, scratch_dir, out_dir=f"{scratch_dir}/cleaned").collect()}
+    assert report == {"enrolment": 1, "demographic": 1, "biometric": 0}
+
+
 def test_cleaning_run_replaces_tables(spark, small, scratch_dir):
     out = f"{scratch_dir}/cleaned"
     first = {r.feed: r.cleaned_rows for r in cleaning.cleaning_run(spark, small, out_dir=out).collect()}
