@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinpulse.llm import decontamination, licenses, mixing, near_dup, neighbours, pseudonyms, quality, sharding, toxicity, url_filter
+from pinpulse.llm import decontamination, licenses, mixing, near_dup, neighbours, packing, pseudonyms, quality, sharding, toxicity, url_filter
 
 URL_RULES = [
     url_filter.HostRule("com", "/", "allow"),
@@ -79,3 +81,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the weighted mix takes."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Training sequence and place of every piece of every document, with a checksum of its token ids.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder TOKENIZER_DIR unless a file is given.
+    """
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_path)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(pieces)
