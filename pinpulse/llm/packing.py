@@ -25,7 +25,13 @@ from pinpulse.session import durable
 #: Pieces that one task packs together.
 DEALT_TOGETHER = 40_000
 #: Distinct words whose ids a Python worker keeps.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
+#: Words of letters encoded as one text.
+ENCODED_TOGETHER = 500
+#: What marks the last token of a word in a vocabulary.
+WORD_END = "</w>"
+#: Punctuation that is encoded apart from the word before it.
+STOPS = ".,"
 #: Texts handled at once, in characters.
 CHARS_TOGETHER = 2_000_000
 #: Characters that Python takes for white space and tokenizers don't.
@@ -33,22 +39,45 @@ SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
 class WordIds:
-    """Ids of texts under a tokenizer that drops white space, so that each word has ids of its own."""
+    """Ids of texts under a tokenizer that drops white space, so that each word has ids of its own.
+
+    Words of letters are encoded many at once if the vocabulary marks the last
+    token of a word with WORD_END, which tells their ids apart again.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(words), ENCODED_TOGETHER):
+            part = words[start : start + ENCODED_TOGETHER]
+            ids = self._encode(["\n".join(part)])[0]
+            ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1)
+            if len(ends) == len(part):
+                yield from (ids[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist()))
+            else:
+                yield from self._encode(part)
+
+    def _learn(self, words: set[str]) -> None:
+        stems = {w: stem for w in words if (stem := w.rstrip(STOPS)).isalpha()}
+        letters = list(set(stems.values()) - self.known.keys())
+        self.known.update(zip(letters, self._encode_letters(letters)))
+        others = list((words - stems.keys()) | {w[len(stem) :] for w, stem in stems.items()})
+        self.known.update(zip(others, self._encode(others)))
+        self.known.update((w, self.known[stem] + self.known[w[len(stem) :]]) for w, stem in stems.items())
+
     def of(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         words = [[t] if any(c in t for c in SEPARATORS) else t.split() for t in texts]
         if len(self.known) > KEPT_WORDS:
             self.known = {}
-        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
