@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from pinpulse.llm import decontamination, licenses, mixing, near_dup, neighbours, packing, pseudonyms, quality, sharding, toxicity, url_filter
+from pinpulse.llm import decontamination, divergence, licenses, mixing, near_dup, neighbours, packing, pseudonyms, quality, sharding, toxicity, url_filter
 
 URL_RULES = [
     url_filter.HostRule("com", "/", "allow"),
@@ -92,3 +93,12 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_path)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_pieces(pieces)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's divergence from the others of its language, and the ten terms that it prefers most."""
+    found = divergence.source_divergence(_table(spark, data_dir, "documents"))
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")).alias("rank")
+    pairs = found.pairs.withColumnRenamed("peer", "item").select("lang", "source", F.lit("pair").alias("part"), "item", "value", rank)
+    terms = found.terms.withColumnRenamed("term", "item").select("lang", "source", F.lit("term").alias("part"), "item", "value", rank)
+    return pairs.unionByName(terms.where("rank <= 10"))
