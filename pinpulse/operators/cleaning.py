@@ -93,14 +93,16 @@ def keys_present() -> F.Column:
     return F.col("state").isNotNull() & F.col("district").isNotNull() & F.col("pincode").isNotNull()
 
 
-def daily_sums(typed: DataFrame, feed: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Sum a feed's counts per postal code, day and place (null cells as 0).
+def daily_sums(
+    typed: DataFrame, feed: str, extra: tuple[str, ...] = (), measures: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Sum a feed's counts (or the given ``measures``) per postal code, day and place (null cells as 0).
 
     Lines without a valid day, or with a null state, district or postal
     code, are dropped.  Partial aggregation runs before the shuffle, so a
     code that many offices share (a placeholder) is combined map-side.
     """
-    measures = FEED_MEASURES[feed]
+    measures = measures or FEED_MEASURES[feed]
     kept = typed.where(keys_present())
     # Lines without a valid day fall into one null-day group per place, which
     # is dropped after aggregating: a filter on the aggregate keeps the day
