@@ -14,7 +14,9 @@ broadcast model holds at scale.  Two plans share one in-task kernel
   minima and maxima, Spark combines them, and the driver draws the splits of
   this level from the (bounded) node statistics.  A node whose sample fits
   the budget becomes a subtree: its rows are shuffled to one task by
-  (tree, node), which finishes the tree and scores them.
+  (tree, node), which finishes the tree and scores them.  Trees are grown a few
+  at a time, so a shuffle carries each row a few times at most, and a task gets
+  a subtree of the same size however large the table is.
 
 Both plans draw the same samples (a row joins a tree by a Bernoulli draw on its
 hash) and the same splits, so they give the same scores; the row budget only
@@ -28,7 +30,8 @@ The confidence is 2^(-sum / trees): 0.5 for identical inputs.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -47,6 +50,8 @@ from pinpulse.session import durable
 
 FIXED_POINT = float(2**40)
 ROW_BUDGET = 500_000
+#: Large trees grown at the same time.
+TREES_AT_ONCE = 4
 
 
 @dataclass
@@ -61,7 +66,7 @@ class FractionalModel:
     tree_rows: dict = field(default_factory=dict)
     upper_splits: dict = field(default_factory=dict)   # tree -> {node: (feature, split)}
     upper_leaves: dict = field(default_factory=dict)   # tree -> {node: (depth, size)}
-    frontier: dict = field(default_factory=dict)       # tree -> {node: depth}
+    frontier: dict = field(default_factory=dict)       # tree -> {node: depth}; of the whole forest, tree -> subtrees
 
 
 def _ratio(plen: np.ndarray, tree_rows: int) -> np.ndarray:
@@ -164,10 +169,10 @@ def _stats_schema(nf: int) -> str:
     return ", ".join(cols)
 
 
-def _grow_upper(base: DataFrame, inputs, model: FractionalModel, budget: int) -> None:
-    """Grow the upper levels in Spark until every open node fits the budget."""
+def _grow_upper(base: DataFrame, inputs, model: FractionalModel, budget: int, trees: range) -> None:
+    """Grow the upper levels of ``trees`` in Spark until every open node fits the budget."""
     nf = len(inputs)
-    open_nodes = {t: [1] for t in range(model.trees)}
+    open_nodes = {t: [1] for t in trees}
     depth = 0
     while open_nodes:
         stats = (
@@ -319,15 +324,20 @@ def fit_and_score_fractional(
         )
     else:
         model = FractionalModel(trees, fraction, seed, n, "upper_levels")
-        # Split nodes hold more rows than the budget, so a budget of at least
-        # psi / 256 keeps the split tables gathered per level to at most
-        # trees x 512 nodes, however large the table grows.
-        _grow_upper(base, inputs, model, max(row_budget, -(-psi // 256)))
-        leaf_parts = base.mapInPandas(_leaf_scores(inputs, model), score_schema)
         frontier_schema = ", ".join(["tree int", "node long", "rid long", "h0 long", *[f"{c} double" for c in inputs], "ins boolean"])
-        routed = base.mapInPandas(_to_frontier(inputs, model), frontier_schema)
-        sub_parts = routed.groupBy("tree", "node").applyInPandas(_finish_subtree(inputs, model), score_schema)
-        parts = leaf_parts.unionByName(sub_parts)
+        scores = []
+        for first in range(0, trees, TREES_AT_ONCE):
+            # A split node holds more rows than the budget, so the driver holds a
+            # few numbers per ``row_budget`` sampled rows of these trees.
+            grown = replace(model, tree_rows={}, upper_splits={}, upper_leaves={}, frontier={})
+            _grow_upper(base, inputs, grown, row_budget, range(first, min(trees, first + TREES_AT_ONCE)))
+            leaves = base.mapInPandas(_leaf_scores(inputs, grown), score_schema)
+            routed = base.mapInPandas(_to_frontier(inputs, grown), frontier_schema)
+            subtrees = routed.groupBy("tree", "node").applyInPandas(_finish_subtree(inputs, grown), score_schema)
+            scores.append(durable(leaves.unionByName(subtrees).groupBy("rid").agg(F.sum("score").alias("score"))))
+            model.tree_rows |= grown.tree_rows
+            model.frontier |= {t: len(nodes) for t, nodes in grown.frontier.items()}
+        parts = reduce(DataFrame.unionByName, scores)
     sums = parts.groupBy("rid").agg(F.sum("score").alias("score"))
     conf = F.pow(F.lit(2.0), -(F.col("score").cast("double") / F.lit(FIXED_POINT)) / F.lit(float(trees)))
     scored = base.join(sums, "rid", "inner").select(*keys, conf.alias("anomaly_confidence"))

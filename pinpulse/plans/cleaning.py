@@ -15,7 +15,7 @@ from pinpulse.operators import cleaning as C
 from pinpulse.operators import ingest as I
 from pinpulse.plans import in_parallel
 from pinpulse.sources.feeds import RegistryInput, read_registry
-from pinpulse.sources.sinks import RunWriter
+from pinpulse.sources.sinks import RunWriter, default_out_dir, stored
 
 LOG = logging.getLogger(__name__)
 
@@ -26,27 +26,32 @@ CLEANED_ORDER = {
 }
 
 
-def clean_enrolment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cleaned(spark: SparkSession, data_dir: str, feed: str, out_dir: str | None) -> DataFrame:
+    """The feed's cleaned table, also written as ``cleaned_<feed>`` if ``out_dir`` is given."""
+    return stored(C.clean_feed(read_registry(spark, data_dir), feed), out_dir, f"cleaned_{feed}", CLEANED_ORDER[feed])
+
+
+def clean_enrolment_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily registration totals per postal code, day and place.
 
     Columns: date, pincode, state, district, total_enrolment, age_0_5,
     age_5_17, age_18_greater.  Repeated lines and resent files add again.
     """
-    return C.clean_feed(read_registry(spark, data_dir), "enrolment")
+    return _cleaned(spark, data_dir, "enrolment", out_dir)
 
 
-def clean_demographic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_demographic_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily sums of the demographic correction counts per postal code, day and place.
 
     Lines from files whose header has no pincode column have no postal code
     and drop out with the other lines missing a place.
     """
-    return C.clean_feed(read_registry(spark, data_dir), "demographic")
+    return _cleaned(spark, data_dir, "demographic", out_dir)
 
 
-def clean_biometric_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_biometric_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Biometric update lines with a valid day, one row per line, no aggregation."""
-    return C.clean_feed(read_registry(spark, data_dir), "biometric")
+    return _cleaned(spark, data_dir, "biometric", out_dir)
 
 
 def chunk_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +64,9 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.header_check(read_registry(spark, data_dir).files())
 
 
-def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every raw line that cleaning drops, with the reason, for offices to fix."""
-    return I.quarantine_lines(read_registry(spark, data_dir))
+    return stored(I.quarantine_lines(read_registry(spark, data_dir)), out_dir, "quarantine")
 
 
 def trial_run_sample(spark: SparkSession, data_dir: str, nrows: int = 1000, seed: int = 42) -> DataFrame:
@@ -137,7 +142,3 @@ def cleaning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     run.commit()
     files = read_registry(spark, data_dir, feeds=()).chunk_files
     return cleaning_report(RegistryInput(spark=spark, lines=readable, chunk_files=files), tables)
-
-
-def default_out_dir(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/registry"

@@ -23,13 +23,17 @@ from pinpulse.config import (
 from pinpulse.operators import cleaning as C
 from pinpulse.operators import districts as D
 from pinpulse.operators import features as FT
-from pinpulse.operators.anomalies import ForestRun, run_detector, spread
+from pinpulse.operators.anomalies import ForestRun, label_anomalies, run_detector, spread
+from pinpulse.operators.forest import FixedForest, fit_fixed_forest, forest_nodes_frame, score
 from pinpulse.plans import in_parallel
 from pinpulse.session import durable
 from pinpulse.sources.feeds import read_registry
+from pinpulse.sources.models import FrozenDetector, load_detector, save_detector
+from pinpulse.sources.sinks import default_out_dir, stored
 
 DEMO = FEED_MEASURES["demographic"]
 BIO = FEED_MEASURES["biometric"]
+LEAST_ACTIVE = ["update_count", "state", "district"]
 
 
 # ---------------------------------------------------------------- demographic
@@ -55,14 +59,15 @@ def district_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return burst_days(_clean(spark, data_dir, "demographic"))
 
 
-def correction_syndicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_syndicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """District-days with more than three times their baseline of correcting codes.
 
     The baseline series is the district name alone, as the detector has
     always grouped it; see ``correction_syndicates_by_state`` for the
     per-state reading.
     """
-    return D.flag_bursts(burst_days(_clean(spark, data_dir, "demographic")))
+    bursts = D.flag_bursts(burst_days(_clean(spark, data_dir, "demographic")))
+    return stored(bursts, out_dir, "correction_syndicates", ["date", "state", "district"])
 
 
 def correction_syndicates_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +112,12 @@ def biometric_district_activity(spark: SparkSession, data_dir: str) -> DataFrame
     return placed(biometric_counts(spark, data_dir))
 
 
-def digital_dark_zones(spark: SparkSession, data_dir: str, p: float = DARK_ZONE_QUANTILE) -> DataFrame:
+def digital_dark_zones(
+    spark: SparkSession, data_dir: str, p: float = DARK_ZONE_QUANTILE, out_dir: str | None = None
+) -> DataFrame:
     """The least active fifth of districts by postal-code days with corrections."""
-    return D.dark_zones(demographic_district_activity(_clean(spark, data_dir, "demographic")), p)
+    zones = D.dark_zones(demographic_district_activity(_clean(spark, data_dir, "demographic")), p)
+    return stored(zones, out_dir, "digital_dark_zones", LEAST_ACTIVE)
 
 
 def dark_zones_approx(
@@ -120,10 +128,12 @@ def dark_zones_approx(
     return D.dark_zones(counts, p, approx_rank_error=rank_error / 2.0)
 
 
-def biometric_compliance_gaps(spark: SparkSession, data_dir: str, p: float = GAP_QUANTILE) -> DataFrame:
+def biometric_compliance_gaps(
+    spark: SparkSession, data_dir: str, p: float = GAP_QUANTILE, out_dir: str | None = None
+) -> DataFrame:
     """The bottom 15% of districts by biometric rows, graded by severity."""
     counts = placed(biometric_counts(spark, data_dir)).select("state", "district", "update_count")
-    return D.compliance_gaps(counts, p, inclusive=True)
+    return stored(D.compliance_gaps(counts, p, inclusive=True), out_dir, "biometric_compliance_gaps", LEAST_ACTIVE)
 
 
 def biometric_compliance_gaps_strict(spark: SparkSession, data_dir: str, p: float = GAP_QUANTILE) -> DataFrame:
@@ -252,23 +262,33 @@ def flagged_days(run: ForestRun, profile: str = "base") -> DataFrame:
     return run.flagged.select(*cols)
 
 
-def ghost_villages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ghost_villages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unusual postal-code enrolment days, ranked, tiered and typed (base profile)."""
-    return flagged_days(profile_run(spark, data_dir, "base")).orderBy(*suspicious_first())
+    flagged = flagged_days(profile_run(spark, data_dir, "base"))
+    return stored(flagged, out_dir, "ghost_villages", suspicious_first()).orderBy(*suspicious_first())
 
 
-def ghost_villages_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+def ghost_villages_extended(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unusual enrolment days under the extended profile."""
-    return flagged_days(profile_run(spark, data_dir, "extended"), "extended").orderBy(*suspicious_first())
+    flagged = flagged_days(profile_run(spark, data_dir, "extended"), "extended")
+    return stored(flagged, out_dir, "ghost_villages_extended", suspicious_first()).orderBy(*suspicious_first())
 
 
 def scores_of(run: ForestRun) -> DataFrame:
     return run.scored.select(*DAILY_KEY, "anomaly_confidence", "anomaly_score")
 
 
-def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned enrolment day's base-forest confidence and label."""
-    return scores_of(profile_run(spark, data_dir, "base"))
+def anomaly_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every cleaned enrolment day's base-forest confidence and label.
+
+    With ``model_dir``, the forest and the cut stored there by ``forest_model``
+    are used, and none is fitted.
+    """
+    if model_dir is None:
+        return scores_of(profile_run(spark, data_dir, "base"))
+    detector = load_detector(spark, model_dir)
+    scored = score(FT.enrolment_features(clean_enrolment(spark, data_dir)), detector.forest)
+    return label_anomalies(scored, detector.cut).select(*DAILY_KEY, "anomaly_confidence", "anomaly_score")
 
 
 def anomaly_scores_extended(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,20 +307,28 @@ def anomaly_cut_approx(spark: SparkSession, data_dir: str, rank_error: float = 0
     )
 
 
-def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted base forest as a table of nodes (tree, node, depth, feature, split, size, leaf)."""
-    from pinpulse.operators.forest import fit_fixed_forest, forest_nodes_frame
+def named_nodes(spark: SparkSession, model: FixedForest) -> DataFrame:
+    """The forest's nodes (tree, node, depth, feature, split, size, leaf) with the name of the split input."""
+    names = F.element_at(F.array(*[F.lit(c) for c in model.features]), F.col("feature") + 1)
+    return forest_nodes_frame(spark, model).withColumn("feature_name", F.when(F.col("feature") >= 0, names))
 
-    feats = FT.enrolment_features(clean_enrolment(spark, data_dir))
-    model = fit_fixed_forest(feats, BASE_FOREST.features, DAILY_KEY, BASE_FOREST.trees, BASE_FOREST.max_samples, BASE_FOREST.seed)
-    nodes = forest_nodes_frame(spark, model)
-    names = F.element_at(F.array(*[F.lit(c) for c in BASE_FOREST.features]), F.col("feature") + 1)
-    return nodes.withColumn("feature_name", F.when(F.col("feature") >= 0, names))
+
+def forest_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the base forest, store it with its cuts, and return it as a table of nodes.
+
+    It is stored under ``out_dir`` (default ``<warehouse>/registry``), from where
+    ``anomaly_scores`` and the stream can use it again.
+    """
+    run = profile_run(spark, data_dir, "base")
+    save_detector(spark, FrozenDetector(run.model, run.cut, run.cut_high, run.cut_critical), out_dir or default_out_dir(spark))
+    return named_nodes(spark, run.model)
 
 
 def feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model input's share of the base forest's split nodes."""
-    nodes = forest_model(spark, data_dir).where(~F.col("leaf"))
+    feats = FT.enrolment_features(clean_enrolment(spark, data_dir))
+    model = fit_fixed_forest(feats, BASE_FOREST.features, DAILY_KEY, BASE_FOREST.trees, BASE_FOREST.max_samples, BASE_FOREST.seed)
+    nodes = named_nodes(spark, model).where(~F.col("leaf"))
     feats = spark.createDataFrame(
         [(i, c) for i, c in enumerate(BASE_FOREST.features)], "feature int, feature_name string"
     )

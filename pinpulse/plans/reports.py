@@ -17,6 +17,7 @@ from pinpulse.operators import cleaning as C
 from pinpulse.plans import detectors as PD
 from pinpulse.plans import in_parallel
 from pinpulse.sources.feeds import read_registry
+from pinpulse.sources.sinks import stored
 
 TIER_RANK = {"MEDIUM": 1, "HIGH": 2, "CRITICAL": 3}
 
@@ -71,13 +72,13 @@ def summary_counts(parts: dict[str, DataFrame]) -> DataFrame:
     return both.agg(*[F.count_if(F.col("part") == F.lit(name)).cast("bigint").alias(name) for name in parts])
 
 
-def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One-row run summary: unusual days, critical ones, burst district-days, dark zones."""
     run, rules = in_parallel(
         lambda: PD.profile_run(spark, data_dir, "base"),
         lambda: PD.demographic_rules(PD._clean(spark, data_dir, "demographic")),
     )
-    return summary_counts(
+    counts = summary_counts(
         {
             "total_ghost_villages": run.flagged,
             "critical_threats": run.flagged.where(F.col("risk_level") == "CRITICAL"),
@@ -85,14 +86,15 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             "digital_dark_zones": rules["dark_zones"],
         }
     )
+    return stored(counts, out_dir, "risk_summary")
 
 
-def risk_summary_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_summary_extended(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One-row summary of the extended profile, with biometric gaps."""
     run, rules = in_parallel(
         lambda: PD.profile_run(spark, data_dir, "extended"), lambda: PD.rule_results(spark, data_dir)
     )
-    return summary_counts(
+    counts = summary_counts(
         {
             "total_suspicious_events": run.flagged,
             "critical_threats": run.flagged.where(F.col("risk_level") == "CRITICAL"),
@@ -101,6 +103,7 @@ def risk_summary_extended(spark: SparkSession, data_dir: str) -> DataFrame:
             "biometric_gaps": rules["biometric_gaps"],
         }
     )
+    return stored(counts, out_dir, "risk_summary_extended")
 
 
 def risk_tier_distribution(spark: SparkSession, data_dir: str, profile: str = "base") -> DataFrame:

@@ -17,9 +17,9 @@ from pinpulse.operators import ingest as I
 from pinpulse.plans import detectors as PD
 from pinpulse.plans import in_parallel
 from pinpulse.plans import reports as PR
-from pinpulse.plans.cleaning import CLEANED_ORDER, default_out_dir
+from pinpulse.plans.cleaning import CLEANED_ORDER
 from pinpulse.sources.feeds import read_registry
-from pinpulse.sources.sinks import RunWriter
+from pinpulse.sources.sinks import RunWriter, default_out_dir
 
 LOG = logging.getLogger(__name__)
 
@@ -38,8 +38,8 @@ def registry_run(
     biometric_compliance_gaps (least active first), and system_summary.
 
     A step that fails is logged, and the steps that need its table are left
-    out; their tables of an earlier run stay current, and their counts are
-    missing from the summary.  Only when no feed can be cleaned does the run
+    out; their tables of an earlier run stay current, and the summary counts 0
+    for them.  Only when no feed can be cleaned does the run
     fail.  Returns one row per written table with its path and row count.
     """
     run_out = RunWriter(spark, out_dir or default_out_dir(spark))
@@ -70,16 +70,15 @@ def registry_run(
     def gaps() -> DataFrame:
         return PD.D.compliance_gaps(PD.biometric_activity(bio).select("state", "district", "update_count"), PD.GAP_QUANTILE)
 
-    least_active = ["update_count", "state", "district"]
     steps = []
     if enrol is not None:
         steps.append(lambda: write("ghost_villages", flagged, [F.desc("anomaly_confidence"), *DAILY_KEY]))
     if demo is not None:
         rules = PD.demographic_rules(demo)
         steps.append(lambda: write("correction_syndicates", lambda: rules["syndicates"], ["date", "state", "district"]))
-        steps.append(lambda: write("digital_dark_zones", lambda: rules["dark_zones"], least_active))
+        steps.append(lambda: write("digital_dark_zones", lambda: rules["dark_zones"], PD.LEAST_ACTIVE))
     if bio is not None:
-        steps.append(lambda: write("biometric_compliance_gaps", gaps, least_active))
+        steps.append(lambda: write("biometric_compliance_gaps", gaps, PD.LEAST_ACTIVE))
     in_parallel(*steps)
 
     ghosts = written.get("ghost_villages")
@@ -90,9 +89,8 @@ def registry_run(
         "digital_dark_zones": written.get("digital_dark_zones"),
         "biometric_gaps": written.get("biometric_compliance_gaps"),
     }
-    found = {name: table for name, table in counted.items() if table is not None}
-    if found:
-        run_out.write("system_summary", PR.summary_counts(found))
+    nothing = spark.range(0)
+    run_out.write("system_summary", PR.summary_counts({name: nothing if table is None else table for name, table in counted.items()}))
     run_out.commit()
     counts = reduce(
         DataFrame.unionByName,

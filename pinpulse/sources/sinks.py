@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 RUNS_LOG = "runs_log"
 
 
+def default_out_dir(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/registry"
+
+
 class RunWriter:
     """Writes one run's tables; ``commit`` makes them the current ones."""
 
@@ -50,6 +54,16 @@ class RunWriter:
         return self.run_id
 
 
+def stored(df: DataFrame, root: str | None, name: str, sort_by: list | None = None) -> DataFrame:
+    """``df`` written as the current table ``name`` under ``root`` and read back; ``df`` itself without a root."""
+    if root is None:
+        return df
+    run = RunWriter(df.sparkSession, root)
+    table = run.write(name, df, sort_by)
+    run.commit()
+    return table
+
+
 def latest_run(spark: SparkSession, root: str, table: str | None = None) -> str | None:
     """Id of the latest committed run under ``root`` (that wrote ``table``); None before the first."""
     try:

@@ -10,8 +10,6 @@ and are labelled and tiered with the frozen cuts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +19,11 @@ from pinpulse.functions.rules import fraud_type_base, risk_level
 from pinpulse.operators import features as FT
 from pinpulse.operators import forest as FF
 from pinpulse.operators.anomalies import run_detector
+from pinpulse.sources.models import FrozenDetector
 from pinpulse.streaming.committed import CommittedTables
 from pinpulse.streaming.daily_table import DailyTable
 
 
-@dataclass
-class FrozenDetector:
-    """A fitted base forest with the cut points it was labelled with."""
-
-    forest: FF.FixedForest
-    cut: float | None
-    cut_high: float | None
-    cut_critical: float | None
-
-
 def freeze(history: DataFrame) -> FrozenDetector:
     """Fit the base detector on a cleaned enrolment history and freeze it."""
     run = run_detector(FT.enrolment_features(history), BASE_FOREST, "base")
