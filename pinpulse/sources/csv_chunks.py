@@ -13,8 +13,14 @@ parser's corrupt-record tracking never depends on which columns a job uses).
 
 from __future__ import annotations
 
+import bz2
+import gzip
+import io
+import zlib
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +92,26 @@ def header_lines(spark: SparkSession, folder: str) -> DataFrame:
     return files.join(first, "file_name", "left")
 
 
+def _broken_off(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Names of compressed files that can't be read to their end."""
+    for batch in batches:
+        names = []
+        for name, content in zip(batch["file_name"], batch["content"]):
+            try:
+                with (gzip if name.endswith(".gz") else bz2).open(io.BytesIO(content)) as text:
+                    while text.read(1 << 20):
+                        pass
+            except (OSError, EOFError, zlib.error):
+                names.append(name)
+        yield pd.DataFrame({"file_name": names}, dtype="object")
+
+
+def broken_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` of damaged compressed files, of which a reader would keep the first lines."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,bz2}").options(**TOLERANT).load(folder)
+    return files.select(scanned_file_name(), "content").mapInPandas(_broken_off, "file_name string")
+
+
 def _normalise(name: str) -> str:
     return name.strip().lower()
 
@@ -121,6 +147,8 @@ def read_chunk_folder(
     heads = header_lines(spark, folder)
     if known is not None:
         heads = heads.join(known, "file_name", "left_anti")
+    broken = broken_files(spark, folder).withColumn("broken", F.lit(True))
+    heads = heads.join(broken, "file_name", "left").withColumn("header", F.when(F.col("broken").isNull(), F.col("header")))
     chunk_files = heads.select("file_name", F.lit(feed).alias("feed"), "header", "delivered_at")
     groups = (
         heads.where(F.col("header").isNotNull())

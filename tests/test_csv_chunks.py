@@ -2,6 +2,7 @@
 
 All rows below are made up for the test."""
 
+import gzip
 import os
 
 from pinpulse.sources.csv_chunks import read_chunk_folder
@@ -76,3 +77,14 @@ def test_two_deliveries_with_awkward_files(spark, scratch_dir):
     got = {(r.district, r.pincode): r.total_enrolment for r in clean_feed(inp, "enrolment").collect()}
     assert got == {("X", "100001"): 66, ('A, B, "C"', "100002"): 3}
     assert sorted(r.file_name for r in inp.files().collect()) == ["broken.csv.gz", "later.csv", "quoted.csv", "two words.csv"]
+
+
+def test_a_file_that_breaks_off_gives_no_lines(spark, scratch_dir):
+    text = "date,state,district,pincode,bio_age_5_17,bio_age_17_\n" + "".join(f"01-03-2025,S,X,{i},{i * 7919 % 1000},2\n" for i in range(100_000))
+    whole = gzip.compress(text.encode())
+    for name, content in (("whole.csv.gz", whole), ("broken.csv.gz", whole[: len(whole) // 2])):
+        with open(os.path.join(scratch_dir, name), "wb") as f:
+            f.write(content)
+    lines, files = read_chunk_folder(spark, scratch_dir, "biometric")
+    assert {r["file_name"]: r["count"] for r in lines.groupBy("file_name").count().collect()} == {"whole.csv.gz": 100_000}
+    assert {r["file_name"]: r["header"] is None for r in files.collect()} == {"whole.csv.gz": False, "broken.csv.gz": True}
