@@ -12,6 +12,7 @@ time, however many documents there are.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pinpulse.session import durable
 
 FIRST_BITS = 12
 MORE_BITS = 8
+#: With fewer sums than this, texts may be too few to fill every shard unless each is told apart.
+FEW_SPANS = 1000
 #: Documents numbered together by one task.
 NUMBERED_TOGETHER = 50_000
 
@@ -99,6 +102,19 @@ def _least_capacity(spans: list[Span], shards: int, liquid: bool) -> int:
     return low
 
 
+def _spread(spans: list[Span], starts: list[int], shards: int) -> list[int]:
+    """More cuts while shards are left empty: the largest shard of several spans is halved."""
+    while len(starts) < shards - 1:
+        edges = [0, *starts, len(spans)]
+        parts = [(sum(s.size for s in spans[a:b]), a, b) for a, b in zip(edges, edges[1:]) if b - a > 1]
+        if not parts:
+            break
+        size, a, b = max(parts)
+        sums = list(accumulate(s.size for s in spans[a:b]))
+        starts = sorted([*starts, a + min(range(1, b - a), key=lambda i: abs(2 * sums[i - 1] - size))])
+    return starts
+
+
 def plan_shards(groups: DataFrame, shards: int) -> ShardPlan:
     """Cuts for ``groups`` (grp long, size long), a table that is read several times.
 
@@ -115,8 +131,10 @@ def plan_shards(groups: DataFrame, shards: int) -> ShardPlan:
         rest = [s for s in spans if s not in own]
         least, most = (_least_capacity(rest, left, liquid) for liquid in (True, False))
         near, far = _fill(rest, least, False), _fill(rest, most, True)
-        far += [len(rest) - 1] * left
         unclear = {s for s in own if not s.single}
+        if len(far) < left - 1 and len(rest) < FEW_SPANS:
+            unclear |= {s for s in rest if not s.single}
+        far += [len(rest) - 1] * left
         for a, b in zip(near[: left - 1], far):
             unclear |= {s for s in rest[min(a, b) : max(a, b) + 1] if not s.single}
         if not unclear:
@@ -124,7 +142,7 @@ def plan_shards(groups: DataFrame, shards: int) -> ShardPlan:
         grain = min(s.bits for s in unclear)
         again = [s for s in unclear if s.bits == grain]
         spans = sorted([s for s in spans if s not in again] + _sums(groups, min(64, grain + MORE_BITS), again), key=lambda s: s.start)
-    cuts = [(rest[i].start, k) for k, i in enumerate(_fill(rest, most, False), start=len(own) + 1)]
+    cuts = [(rest[i].start, k) for k, i in enumerate(_spread(rest, _fill(rest, most, False), left), start=len(own) + 1)]
     return ShardPlan({s.start: k for k, s in enumerate(own)}, cuts, len(own))
 
 

@@ -59,6 +59,13 @@ def test_shards_have_the_least_capacity(spark):
     assert max(sum(r["size"] for r in s) for s in by_shard.values()) == least_capacity([r[1] for r in groups.collect()], 5)
 
 
+def test_few_texts_fill_every_shard(spark):
+    for n in (3, 8, 9, 12, 20):
+        docs = spark.createDataFrame([(i, f"text {i:02}") for i in range(n)], "doc_id long, text string")
+        sizes = [r["count"] for r in sharding.shard_slots(docs, 8).groupBy("shard").count().collect()]
+        assert len(sizes) == min(n, 8) and max(sizes) == -(-n // 8)
+
+
 def test_a_large_group_gets_its_own_shard(spark):
     texts = ["copy" * 20] * 200 + [f"text {i}" * 5 for i in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
