@@ -4,9 +4,9 @@ A validated number or date is a position in the space of all valid values of
 its format.  A keyed Feistel network permutes that space: the two parts of the
 position change in turn, each by a keyed hash of the other.  So the result is
 again a valid value, different values stay different, and equal values get
-equal pseudonyms in every document.  The letters and digits before the @ of an
-e-mail address have no such space; a keyed hash of the address replaces them
-one for one.
+equal pseudonyms in every document.  The name in an e-mail address and a token
+are permuted among all texts with letters and digits in the same places: the
+two halves change in turn.  Numbers that are not valid stay as they are.
 
 Every expression runs inside the scan; nothing is shuffled.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinpulse.llm.common import LOWER
+from pinpulse.llm.common import LOWER, UPPER
 
 ROUNDS = 8
 _EDGE_A, _EDGE_Z = r"(?<![\w.%+-])", r"(?![\w]|[.-]\d)"
@@ -30,9 +30,11 @@ PATTERNS = {
     "social": rf"{_EDGE_A}\d{{3}}-\d{{2}}-\d{{4}}{_EDGE_Z}",
     "card": rf"{_EDGE_A}\d{{4}}([ -]?)\d{{4}}\2\d{{4}}\2\d{{1,7}}{_EDGE_Z}",
     "phone": r"(?<![\w])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}(?![\w])",
-    "number": rf"{_EDGE_A}\d{{9,30}}{_EDGE_Z}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+DIGITS = "0123456789"
+#: Days of a common year, month first, that can't be read day first.
+LATE_DAYS = [f"{m:02}/{d:02}" for m in range(1, 13) for d in range(13, 29 if m == 2 else 31 if m in (4, 6, 9, 11) else 32)]
 FIRST_DAY, YEARS_DAYS = "1900-01-01", (17, 4297)  # 17 * 4297 days: 1900 to 2099
 
 
@@ -89,18 +91,12 @@ def luhn_digit(payload: Column) -> Column:
 
 
 def _card(key: str, found: Column) -> Column:
-    """Numbers with a valid check digit keep one; others are permuted whole."""
+    """A number with a valid check digit becomes another one."""
     digits = _digits(found)
     payload = F.left(digits, F.length(digits) - 1)
     valid = luhn_digit(payload) == F.right(digits, F.lit(1))
     completed = _named(permute_digits(key, "card", payload), lambda p: F.concat(p, luhn_digit(p)))
-    # An invalid number must not become a valid one, or two could meet: its check digit is permuted among the wrong ones.
-    shift = F.pmod(F.right(digits, F.lit(1)).cast("int") - luhn_digit(payload).cast("int"), F.lit(10))
-    wrong = _named(
-        permute_digits(key, "card", payload),
-        lambda p: F.concat(p, F.pmod(luhn_digit(p).cast("int") + shift, F.lit(10)).cast("string")),
-    )
-    return _refill(found, F.when(valid, completed).otherwise(wrong))
+    return F.when(valid, _refill(found, completed)).otherwise(found)
 
 
 def _date(key: str, found: Column, pattern: str) -> Column:
@@ -111,6 +107,22 @@ def _date(key: str, found: Column, pattern: str) -> Column:
     return F.when(day.between(0, a * b - 1), new).otherwise(found)
 
 
+def _american_date(key: str, found: Column) -> Column:
+    """A date written month first stays one that can't be read day first; 29 February keeps its day."""
+    days, year = F.array(*map(F.lit, LATE_DAYS)), F.substring(found, 7, 4).cast("int") - 1900
+    place, leap = F.array_position(days, F.left(found, F.lit(5))), F.floor(year / 4) - 1
+    moved = feistel(key, "american date", year, place - 1, F.lit(200), F.lit(len(LATE_DAYS)))
+    new = _named(moved, lambda p: F.concat_ws("/", F.element_at(days, (p["r"] + 1).cast("int")), p["l"] + 1900))
+    leaps = feistel(key, "leap day", F.floor(leap / 7), leap % 7, F.lit(7), F.lit(7))
+    new_leap = _named(leaps, lambda p: F.concat(F.lit("02/29/"), 1904 + 4 * (7 * p["l"] + p["r"])))
+    in_range = year.between(0, 199)
+    return (
+        F.when(in_range & (place > 0), new)
+        .when(in_range & (year > 0) & (year % 4 == 0) & found.startswith("02/29"), new_leap)
+        .otherwise(found)
+    )
+
+
 def _ip(key: str, found: Column) -> Column:
     part = F.transform(F.split(found, r"\."), lambda x: x.cast("int"))
     at = lambda i: F.element_at(part, i)
@@ -135,7 +147,7 @@ def _social(key: str, found: Column) -> Column:
         ),
     )
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    return F.when(valid, new).otherwise(_refill(found, permute_digits(key, "social", _digits(found))))
+    return F.when(valid, new).otherwise(found)
 
 
 def _phone(key: str, found: Column) -> Column:
@@ -145,49 +157,65 @@ def _phone(key: str, found: Column) -> Column:
     return F.concat(country, _refill(rest, permute_digits(key, "phone", _digits(rest))))
 
 
-def _scattered(key: str, found: Column, shape: Column, alphabet: str) -> Column:
-    """``shape`` with letters and digits replaced by keyed ones of the same kind."""
+def permute_text(key: str, kind: Column, text: Column, alphabets: tuple[str, ...]) -> Column:
+    """A permutation of the texts of up to 64 characters that have the same alphabets in the same places."""
 
-    def put(c: Column, i: Column) -> Column:
-        drawn = _draw(key, found, i)
-        letter = F.substr(F.lit(alphabet), (F.pmod(drawn, F.lit(len(alphabet))) + 1).cast("int"), F.lit(1))
-        return F.when(c.between("0", "9"), F.pmod(drawn, F.lit(10)).cast("string")).when(c.rlike("[A-Za-z]"), letter).otherwise(c)
+    def shifted(half: Column, other: Column, turn: Column) -> Column:
+        drawn = F.sha2(F.concat_ws("|", F.lit(key), kind, turn.cast("string"), other), 256)
 
-    return F.array_join(F.transform(F.split(shape, ""), put), "")
+        def put(c: Column, i: Column) -> Column:
+            by, new = F.conv(F.substr(drawn, 2 * i + 1, F.lit(2)), 16, 10).cast("int"), c
+            for alphabet in alphabets:
+                place = F.call_function("locate", c, F.lit(alphabet))
+                letter = F.substr(F.lit(alphabet), F.pmod(place - 1 + by, F.lit(len(alphabet))) + 1, F.lit(1))
+                new = F.when(place > 0, letter).otherwise(new)
+            return F.when(c == "", c).otherwise(new)
+
+        return F.array_join(F.transform(F.split(half, ""), put), "")
+
+    def turn(s: Column, i: Column) -> Column:
+        left = shifted(s["l"], s["r"], i)
+        return _named(left, lambda new: F.struct(new.alias("l"), shifted(s["r"], new, -i).alias("r")))
+
+    half = F.floor(F.length(text) / 2).cast("int")
+    start = F.struct(F.left(text, half).alias("l"), F.substr(text, half + 1).alias("r"))
+    return _named(F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS // 2)), start, turn), lambda s: F.concat(s["l"], s["r"]))
 
 
 def pseudonym(key: str, found: Column) -> Column:
     """Pseudonym of one string that matched ``PATTERNS``; unchanged if it is not valid."""
     is_a = lambda kind: found.rlike(f"^(?:{PATTERNS[kind]})$".replace(r"\2", r"\1"))
-    name = F.substring_index(found, "@", 1)
+    name, domain = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
     return (
-        F.when(found.contains("@"), F.concat(_scattered(key, found, name, LOWER), F.lit("@"), F.substring_index(found, "@", -1)))
-        .when(is_a("secret") & found.rlike("[a-f]"), _scattered(key, found, found, "abcdef"))
+        F.when(found.contains("@"), F.concat(permute_text(key, domain, name, (DIGITS, LOWER, UPPER)), F.lit("@"), domain))
+        .when(is_a("secret") & found.rlike("[a-f]"), permute_text(key, F.lit("secret"), found, (DIGITS, "abcdef")))
         .when(is_a("iso_date"), _date(key, found, "yyyy-MM-dd"))
         .when(is_a("local_date") & found.contains("."), _date(key, found, "dd.MM.yyyy"))
+        .when(is_a("local_date") & (F.substring(found, 4, 2).cast("int") > 12), _american_date(key, found))
         .when(is_a("local_date"), _date(key, found, "dd/MM/yyyy"))
         .when(is_a("ip"), _ip(key, found))
         .when(is_a("social"), _social(key, found))
         .when(is_a("card"), _card(key, found))
         .when(is_a("phone"), _phone(key, found))
-        .otherwise(permute_digits(key, "number", found))
+        .otherwise(found)
     )
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal values in ``docs`` (doc_id, text, ...): a column ``replaced`` counts them.
 
-    ``text`` is rewritten and every other column stays.  Null texts stay null with
-    nothing replaced, empty ones empty.  Equal rows get equal results; an empty
-    table gives an empty result.  The same ``key`` gives the same pseudonyms, so
-    keep it secret and keep it for all tables that should stay linked.
+    ``text`` is rewritten, a column ``replaced`` is set anew, and every other column
+    stays.  Null texts stay null with nothing replaced, empty ones empty.  Equal
+    rows get equal results; an empty table gives an empty result.  The same
+    ``key`` gives the same pseudonyms, so keep it secret and keep it for all
+    tables that should stay linked.
     """
-    text = F.col("text")
+    text, new = F.col("text"), F.col("_pseudonyms")
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     between = F.split(text, ANY, -1)
-    new = F.transform(found, lambda m: pseudonym(key, m))
-    joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    may = text.rlike("[0-9@]")
-    return docs.withColumns(
-        {"replaced": F.when(may, F.size(found)).otherwise(0), "text": F.when(may, joined).otherwise(text)}
-    )
+    joined = F.array_join(F.zip_with(between, new["new"], lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    pairs = F.struct(found.alias("old"), F.transform(found, lambda m: pseudonym(key, m)).alias("new"))
+    changed = F.size(F.filter(F.arrays_zip(new["old"], new["new"]), lambda p: p["old"] != p["new"]))
+    return docs.withColumn("_pseudonyms", F.when(text.rlike("[0-9@]"), pairs)).withColumns(
+        {"replaced": F.when(new.isNull(), 0).otherwise(changed), "text": F.when(new.isNull(), text).otherwise(joined)}
+    ).drop("_pseudonyms")

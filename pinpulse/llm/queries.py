@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,10 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal values replaced by linked pseudonyms.
 
-    The key comes from the setting ``spark.pinpulse.pseudonymKey``.
+    The key comes from the setting ``spark.pinpulse.pseudonymKey``.  Without it,
+    each call draws a key of its own, so its pseudonyms link nothing else.
     """
-    key = spark.conf.get("spark.pinpulse.pseudonymKey", "unset")
+    key = spark.conf.get("spark.pinpulse.pseudonymKey", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(_table(spark, data_dir, "documents"), key)
 
 

@@ -1,5 +1,6 @@
 """Near copies, leaks, licenses, pseudonyms and labels on small made-up texts."""
 
+import datetime
 import random
 import re
 
@@ -96,6 +97,26 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(digits[::2]) % 10 == -sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) % 10
 
 
+def test_only_valid_values_are_replaced(spark):
+    # Made-up numbers: long runs of digits, a wrong check digit, impossible dates and areas.
+    kept = ["9" * 40, "1" * 70, "1428627663", "4111111111111112", "13/32/1999", "31/02/2001", "02/29/1900", "000-12-3456", "x" * 100_000 + " 12"]
+    dates = ["12/31/1999", "01/13/2000", "02/29/2004", "25/12/1999"]
+    rows = pseudonyms.pseudonymise(table(spark, kept + dates), "key").orderBy("doc_id").collect()
+    assert [r["text"] for r in rows[: len(kept)]] == kept
+    assert [r["replaced"] for r in rows] == [0] * len(kept) + [1] * 4
+    for r, form in zip(rows[len(kept) :], ["%m/%d/%Y"] * 3 + ["%d/%m/%Y"]):
+        assert datetime.datetime.strptime(r["text"], form)
+    assert all(int(r["text"][3:5]) > 12 for r in rows[len(kept) : -1])
+
+
+def test_different_names_stay_different(spark):
+    # Made-up addresses.
+    names = [a + b for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz0123456789"] + list("abcXYZ019")
+    rows = pseudonyms.pseudonymise(table(spark, [f"{n}@mail.example.com" for n in names] + ["ab@other.example.com"]), "key").collect()
+    assert len({r["text"] for r in rows}) == len(names) + 1
+    assert all(len(r["text"].split("@")[0]) == len(n) for r, n in zip(sorted(rows, key=lambda r: r["doc_id"]), names))
+
+
 def test_digit_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
