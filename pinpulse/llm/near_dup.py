@@ -6,7 +6,8 @@ that agree on a band of coordinates may be alike.  Such bands only say which
 documents to compare: every document is tied to one other of its band, the
 tied documents form families, and inside a family all pairs are compared on
 their full shingle sets.  Two linked documents share a band, and so a family,
-except with a chance of about three in ten million at the limit of similarity.
+except with a chance of about five in ten million at the limit of similarity;
+two that are half alike do so in one of six cases.
 
 Documents with the same set are compared once.  Large families are compared
 in tiles, so that a task never holds more than two blocks of documents.
@@ -25,10 +26,12 @@ from pinpulse.llm.components import components
 from pinpulse.llm.shingles import chunks, mix, shingle_sets
 from pinpulse.session import durable
 
-BANDS = 32
-ROWS = 6
+BANDS = 46
+ROWS = 8
 #: Shingles of one block of a family (8 bytes each); a tile compares two blocks.
 BLOCK_SHINGLES = 1_000_000
+#: Documents of one block; a tile has a table of all its documents against each other.
+BLOCK_DOCUMENTS = 1500
 _U32, _U64 = np.uint32, np.uint64
 
 
@@ -153,7 +156,8 @@ def _links(docs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     ties = entries.join(hubs, "band").select(F.col("print").alias("a"), F.col("hub").alias("b"))
     families = components(ties).withColumnRenamed("component", "family")
     members = nodes.select("print", "doc_id", "n_shingles").join(families.withColumnRenamed("node", "print"), "print")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    needed = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
+    blocks = members.groupBy("family").agg(F.ceil(needed).cast("int").alias("blocks"))
     members = members.join(blocks, "family").select("doc_id", "family", "blocks")
     sets = docs.select("doc_id", "text").join(members, "doc_id").mapInPandas(
         _sets, "print long, family long, blocks int, shingles binary"
