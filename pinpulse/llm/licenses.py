@@ -4,7 +4,8 @@ Texts are reduced to letters and digits.  Of every few neighbouring runs of
 characters the one with the least hash is a fingerprint, so any shared passage
 of ``RUN + WINDOW - 1`` characters shares one.  An index from fingerprints to
 license templates gives places in a document where a template may lie; there
-the two are aligned within a narrow band, which allows for small changes.
+the two are aligned within a narrow band, which allows for small changes.  Of
+several templates that match in one place, the best is reported.
 """
 
 from __future__ import annotations
@@ -34,6 +35,15 @@ TEMPLATES = {
     "CC BY 4.0": "Licensed under CC BY 4.0",
     "CC BY-SA 4.0": "Licensed under CC BY-SA 4.0",
 }
+#: Letters and digits that a short notice must hold, since the rest of it fits other licenses too.
+TELLING = {
+    "Apache-2.0": "apache",
+    "MIT": "mit",
+    "GPL-3.0": "gnu",
+    "CC BY-NC 4.0": "bync",
+    "CC BY 4.0": "by40",
+    "CC BY-SA 4.0": "bysa",
+}
 
 
 def _plain(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -67,11 +77,12 @@ def fingerprints(plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def align(template: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int, int]:
     """Best local alignment near ``text[i + shift] == template[i]``: matched characters, start and end in ``text``.
 
-    A match counts 1, a change or a gap -1.  Score, matches and start are
-    packed into one number, so that the best of several also brings its own.
+    A match counts 1, a change or a gap -1.  Score, matches and start, each below
+    2 ** 20, are packed into one number, so that the best of several also brings
+    its own.
     """
     width = 2 * BAND + 1
-    one, match = 1 << 44, (1 << 44) + (1 << 30)
+    one, match = 1 << 40, (1 << 40) + (1 << 20)
     spots = np.arange(width)
     padded = np.full(len(template) + width, 0, np.uint8)
     low = shift - BAND
@@ -81,15 +92,24 @@ def align(template: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int,
     for i, c in enumerate(template):
         fresh = np.maximum(i + spots + 1, 0)  # an alignment that begins here
         same = padded[i : i + width] == c
-        kept = np.where(row >> 44 > 0, row, fresh)
+        kept = np.where(row >> 40 > 0, row, fresh)
         new = np.where(same, kept + match, row - one)
         new[:-1] = np.maximum(new[:-1], row[1:] - one)
         new = np.maximum.accumulate(new + spots * one) - spots * one
-        row = np.where(new >> 44 > 0, new, 0)
+        row = np.where(new >> 40 > 0, new, 0)
         top = int(row.argmax())
         if row[top] > best:
             best, end = int(row[top]), i + top + 1
-    return (best >> 30) & 0x3FFF, max(0, low + (best & 0x3FFFFFFF) - 1), low + end
+    return (best >> 20) & 0xFFFFF, max(0, low + (best & 0xFFFFF) - 1), low + end
+
+
+def best_per_place(found: list[tuple]) -> list[tuple]:
+    """Of notices (coverage, matched, start, end, ...) that overlap, the best covered and then the longest."""
+    kept: list[tuple] = []
+    for notice in sorted(found, key=lambda n: (-n[0], -n[1], n[2:])):
+        if all(notice[3] <= other[2] or notice[2] >= other[3] for other in kept):
+            kept.append(notice)
+    return sorted(kept, key=lambda n: n[2])
 
 
 def _scanner(templates: dict[str, str], least: float):
@@ -111,16 +131,19 @@ def _scanner(templates: dict[str, str], least: float):
                     for i in np.flatnonzero(last > first):
                         for _, k, offset in entries[first[i] : last[i]]:
                             tries.setdefault(k, []).append(int(places[i]) - offset)
+                    notices = []
                     for k, shifts in tries.items():
+                        telling = TELLING.get(names[k], "").encode()
                         done = None
                         for shift in sorted(shifts):
                             if done is not None and shift - done <= BAND:
                                 continue
                             done = shift
                             matched, a, b = align(plain[names[k]], text, shift)
-                            if matched >= least * len(plain[names[k]]):
-                                span = [len(one[:x].decode("utf-8", "ignore")) for x in (at[a], at[b - 1] + 1)]
-                                found.append((doc_id, names[k], matched / len(plain[names[k]]), *span))
+                            if matched >= least * len(plain[names[k]]) and telling in text[a:b].tobytes():
+                                notices.append((matched / len(plain[names[k]]), matched, int(at[a]), int(at[b - 1]) + 1, names[k]))
+                    for coverage, _, *span, name in best_per_place(notices):
+                        found.append((doc_id, name, coverage, *(len(one[:x].decode("utf-8", "ignore")) for x in span)))
             yield pd.DataFrame(found, columns=["doc_id", "license", "coverage", "start", "end"])
 
     return scan
@@ -129,9 +152,9 @@ def _scanner(templates: dict[str, str], least: float):
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """License notices in ``docs`` (doc_id, text): doc_id, license, coverage, start, end.
 
-    One row for each place where at least ``least`` of a template is matched;
-    ``start`` and ``end`` are character positions in the text.  Templates shorter
-    than ``RUN`` letters and digits are never found.  Null and empty texts have no
+    One row for each place where at least ``least`` of a template is matched, with
+    the best template there; ``start`` and ``end`` are character positions in the
+    text.  Templates have from ``RUN`` to about a million letters and digits.  Null and empty texts have no
     notices; repeated rows are reported each; an empty table gives an empty result.
     """
     return docs.select("doc_id", "text").mapInPandas(

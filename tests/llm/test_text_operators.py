@@ -81,6 +81,22 @@ def test_license_spans(spark):
     assert text[first["start"] : first["end"]] == notice[:-1] and first["coverage"] == 1.0
 
 
+def test_one_license_per_place(spark):
+    notices = [licenses.TEMPLATES[n] for n in ("GPL-3.0", "CC BY-NC 4.0", "CC BY 4.0", "CC BY-SA 4.0", "MIT", "Apache-2.0 notice")]
+    texts = [f"before {n} after" for n in notices] + ["Released under the BSD License", f"{notices[4]}. {notices[0]}."]
+    rows = sorted((r["doc_id"], r["start"], r["license"]) for r in licenses.scan_licenses(table(spark, texts)).collect())
+    assert [(i, name) for i, _, name in rows] == [
+        (0, "GPL-3.0"), (1, "CC BY-NC 4.0"), (2, "CC BY 4.0"), (3, "CC BY-SA 4.0"), (4, "MIT"), (5, "Apache-2.0 notice"), (7, "MIT"), (7, "GPL-3.0")
+    ]
+
+
+def test_a_whole_license_text_can_be_a_template(spark):
+    long = " ".join(words(5, 6000))
+    changed = long.replace(long[9000:9005], "other", 1)
+    rows = licenses.scan_licenses(table(spark, [f"lead {long} tail", changed, long[:5000]]), {"long": long}).collect()
+    assert {r["doc_id"] for r in rows} == {0, 1} and max(r["coverage"] for r in rows) == 1.0
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # All personal values are made up for the test.
     values = ["4111111111111111", "2024-02-29", "31.12.1999", "10.20.30.40", "123-45-6789", "+1 (212) 555-0100", "jo.doe7@mail.example.com"]
