@@ -45,6 +45,17 @@ def approx_cut(df: DataFrame, column: str, p: float, rank_error: float) -> Colum
     ).scalar()
 
 
+def table_cut(df: DataFrame, column: str, p: float, rank_error: float) -> Column:
+    """Percentile of a materialised table whose rank error is at most ``rank_error * n``.
+
+    An approximate percentile is always one of the values, which is up to one rank
+    off.  In a small table that is more than the error allowed, so its cut is exact.
+    """
+    if df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
+        return percentile_cut(df, column, p)
+    return approx_cut(df, column, p, rank_error)
+
+
 def _interpolate(lo: float, hi: float, frac: float) -> float:
     if frac == 0.0 or lo == hi:
         return float(lo)

@@ -298,10 +298,10 @@ def anomaly_scores_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_cut_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Anomaly labels from an approximate 97th-percentile cut of bounded rank error."""
-    from pinpulse.operators.quantiles import approx_cut
+    from pinpulse.operators.quantiles import table_cut
 
     scored = profile_run(spark, data_dir, "base").scored.select(*DAILY_KEY, "anomaly_confidence")
-    cut = approx_cut(scored, "anomaly_confidence", 1.0 - BASE_FOREST.contamination, rank_error / 2.0)
+    cut = table_cut(scored, "anomaly_confidence", 1.0 - BASE_FOREST.contamination, rank_error / 2.0)
     return scored.withColumn(
         "anomaly_score", F.when(F.col("anomaly_confidence") > cut, F.lit(-1)).otherwise(F.lit(1)).cast("int")
     )

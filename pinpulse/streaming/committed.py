@@ -21,7 +21,8 @@ class CommittedTables:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _log(self) -> DataFrame | None:
+    def appends(self) -> DataFrame | None:
+        """Id and label of every complete append; None before the first."""
         try:
             return self.spark.read.schema("append_id string, label string").parquet(f"{self.path}/appends")
         except AnalysisException as missing:
@@ -34,7 +35,7 @@ class CommittedTables:
 
         An append with the ``label`` of an earlier complete one is left out.
         """
-        log = self._log()
+        log = self.appends()
         if label is not None and log is not None and not log.where(F.col("label") == label).isEmpty():
             return
         append_id = f"a{uuid.uuid4().hex}"
@@ -43,9 +44,13 @@ class CommittedTables:
         entry = self.spark.createDataFrame([(append_id, label)], "append_id string, label string")
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/appends")
 
-    def read(self, name: str) -> DataFrame | None:
-        """The rows of all complete appends; None before the first."""
-        log = self._log()
+    def read_appends(self, name: str, ids: list[str]) -> DataFrame:
+        """The rows of the given complete appends; no other file is read."""
+        return self.spark.read.parquet(f"{self.path}/{name}").where(F.col("append_id").isin(ids)).drop("append_id")
+
+    def read(self, name: str, appends: DataFrame | None = None) -> DataFrame | None:
+        """The rows of all complete appends, or of those in ``appends``; None before the first."""
+        log = self.appends() if appends is None else appends
         if log is None:
             return None
         return self.spark.read.parquet(f"{self.path}/{name}").join(log.select("append_id"), "append_id", "left_semi").drop("append_id")

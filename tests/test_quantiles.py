@@ -26,6 +26,19 @@ def test_small_path_and_empty(spark):
     assert Q.exact_percentiles(df.where("v > 100"), "v", [0.5]) == [None]
 
 
+@pytest.mark.parametrize("small, n", [(250_000, 110), (250_000, 5000), (10, 5000)])
+def test_cut_of_a_table_keeps_its_rank_error(spark, monkeypatch, small, n):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(Q, "SMALL_INPUT_ROWS", small)
+    df = spark.range(n).select((F.col("id") / F.lit(float(n))).alias("v"))
+    cut = Q.table_cut(df, "v", 0.97, 0.0005)
+    above = {r["v"] for r in df.where(F.col("v") > cut).collect()}
+    values = [i / n for i in range(n)]
+    assert {v for v in values if v > numpy_quantile(values, 0.971)} <= above
+    assert above <= {v for v in values if v > numpy_quantile(values, 0.969)}
+
+
 def test_published_tier_arithmetic(spark):
     """983,072 distinct scores give 29,493 flags split 7,373 / 7,373 / 14,747."""
     from pyspark.sql import functions as F
