@@ -3,6 +3,11 @@
 Low-quality documents go, one document of each group of near copies stays,
 documents that hold benchmark items go, sources are mixed to target weights
 (a document taken twice appears twice), and the rest is cut into shards.
+
+Documents without text or id pass every stage that has nothing against them:
+they are near copies of nothing, hold no benchmark item, and are mixed at their
+source's rate.  Without labels the classifier rejects nothing.  Empty tables give
+an empty corpus.  The result has a column ``shard``, in place of one of that name.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinpulse.llm import decontamination, mixing, near_dup, quality, sharding
-from pinpulse.llm.common import without_ids
+from pinpulse.llm.common import small, without_ids
 from pinpulse.llm.queries import SHARDS
 from pinpulse.session import durable, work_path
 
@@ -27,9 +32,15 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies; a row repeated under its id stays once."""
     groups = near_dup.near_duplicates(docs)
-    return without_ids(docs, durable(groups.where(~F.col("kept")).select("doc_id")))
+    single = without_ids(docs, durable(groups.where(~F.col("kept")).select("doc_id")))
+    repeated = durable(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    if repeated.isEmpty():
+        return single
+    # Only the texts of repeated ids are shuffled.
+    once = single.join(small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return without_ids(single, repeated).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +52,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the weighted mix takes them."""
     taken = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    taken = durable(taken.withColumnRenamed("doc_id", "_taken_id"))
     again = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return docs.join(durable(taken), "doc_id").withColumn("_copy", again).select(docs.columns)
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).withColumn("_copy", again).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
