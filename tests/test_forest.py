@@ -130,3 +130,12 @@ def test_row_budget_does_not_change_scores(spark):
         scores.append((model.plan, {r.date: r.anomaly_confidence for r in got.collect()}))
     assert [plan for plan, _ in scores] == ["upper_levels", "whole_trees"]
     assert len(scores[0][1]) == 300 and scores[0][1] == scores[1][1]
+
+
+def test_all_large_trees_grow_in_the_same_passes(spark, monkeypatch):
+    passes, stats = [], FR._upper_stats
+    monkeypatch.setattr(FR, "_upper_stats", lambda *a: passes.append(1) or stats(*a))
+    X = np.random.default_rng(5).normal(size=(200, 8))
+    _, model = FR.fit_and_score_fractional(feature_frame(spark, X), FEATS, DAILY_KEY, trees=13, row_budget=60)
+    assert len(model.frontier) == 13
+    assert len(passes) <= depth_limit(200) + 1
