@@ -3,11 +3,15 @@
 Each delivered chunk file lands in the feed's landing folder as one Parquet
 file of its lines (text cells aligned by header name, as the batch source
 produces them), named after the chunk file.  The streaming file source picks
-files up oldest first, one per trigger, so deliveries are processed one at a
-time in landing order; its checkpoint records which files were taken, so a
+files up oldest first; its checkpoint records which files were taken, so a
 restarted job resumes where it stopped.  Each micro-batch merges its
-delivery into a :class:`DailyTable`, which skips files merged before; a
-replayed micro-batch therefore adds nothing twice.
+deliveries into a :class:`DailyTable`, which keeps each file's sums apart and
+skips files merged before; a replayed micro-batch therefore adds nothing twice.
+
+A job that only keeps the table current merges all files that wait, so that it
+catches up in a few steps.  A job with a further step per delivery (alerts,
+scores) takes one file per micro-batch, since that step needs the table as it
+stood after each delivery.
 """
 
 from __future__ import annotations
@@ -24,11 +28,15 @@ from pinpulse.sources.feeds import feed_line_schema
 from pinpulse.streaming.daily_table import DailyTable
 
 
-def landed_lines(spark: SparkSession, feed: str, landing_dir: str) -> DataFrame:
-    """The feed's landing folder as a stream of lines, one delivery per trigger."""
+#: Waiting files merged by one micro-batch, when nothing else is done per delivery.
+FILES_AT_ONCE = 1_000
+
+
+def landed_lines(spark: SparkSession, feed: str, landing_dir: str, files_at_once: int = 1) -> DataFrame:
+    """The feed's landing folder as a stream of lines, oldest deliveries first."""
     return (
         spark.readStream.schema(feed_line_schema(feed))
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_at_once)
         .option("latestFirst", False)
         # By default, files a week older than the newest one are ignored.
         .option("maxFileAge", "36500d")
@@ -46,12 +54,12 @@ def start_ingest(
     after_merge: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge each landed delivery into the daily table at ``table_path``.
+    """Merge each landed delivery into the daily table at ``table_path``, oldest first.
 
     ``files`` is the chunk-file list (file name, feed, delivery time); files
     that cleaning would skip (still uploading, over-long lines) are skipped
     here too, without stopping the stream.  ``after_merge`` runs after each
-    merge with the micro-batch and its id.
+    merge with the micro-batch, then of one delivery, and its id.
     """
     table = DailyTable(spark, table_path, feed)
 
@@ -60,7 +68,8 @@ def start_ingest(
         if after_merge is not None:
             after_merge(batch, batch_id)
 
-    writer = landed_lines(spark, feed, landing_dir).writeStream.foreachBatch(merge).option(
+    at_once = FILES_AT_ONCE if after_merge is None else 1
+    writer = landed_lines(spark, feed, landing_dir, at_once).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
