@@ -63,8 +63,9 @@ def resent_files(spark: SparkSession, data_dir: str, min_share: float = 0.5) ->
     that original, the lines repeated, its own line count and the delay.
 
     Lines are first counted per (line, file), so a line repeated across
-    many files costs one row per file, and the earliest holder of each line
-    comes from a partial aggregate; no pairs of files are formed.
+    many files costs one row per file, and a window over these counts finds the
+    earliest holder of each line.  The feeds are read once, and no pairs of
+    files are formed.
     """
     inp = read_registry(spark, data_dir)
     parts = []
@@ -81,21 +82,17 @@ def resent_files(spark: SparkSession, data_dir: str, min_share: float = 0.5) ->
     per_file = reduce(DataFrame.unionByName, parts).groupBy("feed", "h", "file_name").agg(F.count(F.lit(1)).alias("n"))
     files = inp.files().select("feed", "file_name", "delivered_at")
     held = per_file.join(files, ["feed", "file_name"], "inner")
-    earliest = held.groupBy("feed", "h").agg(F.min(F.struct("delivered_at", "file_name")).alias("first"))
-    repeated = (
-        held.join(earliest, ["feed", "h"], "inner")
-        .where(F.col("file_name") != F.col("first.file_name"))
-        .groupBy("feed", "file_name", F.col("first.file_name").alias("repeats_file"))
+    first = F.min(F.struct("delivered_at", "file_name")).over(Window.partitionBy("feed", "h"))
+    credited = (
+        held.select("feed", "file_name", "n", first["file_name"].alias("repeats_file"))
+        .groupBy("feed", "file_name", "repeats_file")
         .agg(F.sum("n").alias("repeated_lines"))
     )
-    best = repeated.groupBy("feed", "file_name").agg(
-        F.max_by(F.struct("repeats_file", "repeated_lines"), F.struct("repeated_lines", "repeats_file")).alias("b")
-    )
-    lines = per_file.groupBy("feed", "file_name").agg(F.sum("n").alias("lines"))
+    others = F.when(F.col("repeats_file") != F.col("file_name"), F.struct("repeated_lines", "repeats_file"))
+    best = credited.groupBy("feed", "file_name").agg(F.max(others).alias("b"), F.sum("repeated_lines").alias("lines"))
     when = files.select("feed", F.col("file_name").alias("repeats_file"), F.col("delivered_at").alias("original_at"))
     out = (
-        best.join(lines, ["feed", "file_name"], "inner")
-        .select("feed", "file_name", F.col("b.repeats_file").alias("repeats_file"), F.col("b.repeated_lines").alias("repeated_lines"), "lines")
+        best.select("feed", "file_name", F.col("b.repeats_file").alias("repeats_file"), F.col("b.repeated_lines").alias("repeated_lines"), "lines")
         .where(F.col("repeated_lines") >= F.lit(float(min_share)) * F.col("lines"))
         .join(files, ["feed", "file_name"], "inner")
         .join(when, ["feed", "repeats_file"], "inner")

@@ -24,3 +24,11 @@ def test_resent_and_shared(spark, scratch_dir):
     codes = {(r.feed, r.pincode): r for r in shared_postal_codes(spark, folder).collect()}
     assert set(codes) == {("enrolment", "999999")}
     assert codes[("enrolment", "999999")].districts == 2
+
+
+def test_resent_files_reads_each_feed_once(spark, scratch_dir):
+    rows = {"enrolment": [line("a.csv", "01-03-2025", "S", "X", "100001", "1", "2", "3")]}
+    rows |= {f: [line(f"{f}.csv", "01-03-2025", "S", "X", "100001", "1", "2")] for f in ("demographic", "biometric")}
+    found = resent_files(spark, write_registry(registry(spark, rows), scratch_dir))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("overflow#") == 3
