@@ -1,12 +1,14 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pinpulse.config import BASE_FOREST, DAILY_KEY
 from pinpulse.operators import forest as FF
 from pinpulse.operators import fractional_forest as FR
+from pinpulse.operators import itree
 from pinpulse.operators.anomalies import run_detector
 from pinpulse.operators.itree import average_path_length, depth_limit, grow_and_route, in_sample
 
@@ -43,6 +45,28 @@ def test_kernel_routes_like_a_tree_walk():
         assert plen[i] == pytest.approx(want)
 
 
+@pytest.mark.parametrize("discrete", [False, True])
+def test_path_lengths_of_large_trees_are_those_of_the_plain_kernel(monkeypatch, discrete):
+    monkeypatch.setattr(itree, "GROUP_ROWS", 300)
+    rng = np.random.default_rng(2)
+    X = rng.lognormal(size=(9000, 5))
+    if discrete:
+        X = np.minimum(np.floor(X), 3.0)
+        X[:, 2:] = 1.0  # constant inputs, and nodes of many equal rows
+    ins = rng.random(9000) < 0.8
+    want, _ = grow_and_route(X, ins, 42, 3, depth_limit(int(ins.sum())))
+    assert np.array_equal(itree.path_lengths(np.ascontiguousarray(X.T), ins, 42, 3, depth_limit(int(ins.sum()))), want)
+
+
+def test_tasks_return_scores_by_block_not_by_row():
+    h0 = np.arange(1000, dtype=np.int64)
+    x = np.random.default_rng(4).normal(size=(3, 1000))
+    blocks = [{"tb": 5, "block": b, "h0": h0[b : b + 500].tobytes(), "x": x[:, b : b + 500].tobytes()} for b in (0, 500)]
+    out = FR._whole_tree_batch(4, 2, 0.8, 42, {5: 1})(pd.DataFrame(blocks))
+    assert list(out["block"]) == [0, 500]
+    assert [len(s) for s in out["score"]] == [500 * 8, 500 * 8]
+
+
 def test_distant_points_are_flagged(spark):
     rng = np.random.default_rng(7)
     X = np.vstack([rng.normal(0, 1, size=(1000, 8)), rng.normal(40, 1, size=(10, 8))])
