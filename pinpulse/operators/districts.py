@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +64,48 @@ def flag_bursts(baselined: DataFrame, factor: float = BURST_FACTOR) -> DataFrame
     )
 
 
+def _replay(pdf: pd.DataFrame, factor: float, rows: int) -> pd.DataFrame:
+    """One district's new bursts, step by step; rows without a date only say that a step names the district."""
+    dated = pdf[pdf["date"].notna()]
+    dated = dated.assign(at=dated.groupby(["date", "state"], sort=True).ngroup())
+    days = dated.drop_duplicates("at").sort_values("at")[["date", "state", "district"]].reset_index(drop=True)
+    active, raised, found = np.zeros(len(days)), np.zeros(len(days), dtype=bool), []
+    by_step = {step: (part["at"].to_numpy(), part["codes"].to_numpy()) for step, part in dated.groupby("step")}
+    for step in sorted(pdf["step"].unique()):
+        if step in by_step:
+            np.add.at(active, *by_step[step])
+        if step == 0:
+            continue
+        there = np.flatnonzero(active)
+        total, length = active[there], np.minimum(np.arange(1, there.size + 1), rows)
+        sums = np.concatenate(([0.0], np.cumsum(total)))
+        mean = (sums[1:] - sums[np.arange(1, there.size + 1) - length]) / length
+        new = (total / (mean + 1.0) > factor) & ~raised[there]
+        raised[there[new]] = True
+        if new.any():
+            burst = days.iloc[there[new]].assign(total_updates=total[new].astype("int64"), rolling_avg=mean[new])
+            found.append(burst.assign(update_spike=total[new] / (mean[new] + 1.0), step=step))
+    return pd.concat(found) if found else days.iloc[:0].assign(total_updates=0, rolling_avg=0.0, update_spike=0.0, step=0)
+
+
+def bursts_by_step(parts: DataFrame, factor: float = BURST_FACTOR, rows: int = BASELINE_ROWS) -> DataFrame:
+    """District-days that become bursts while a daily table grows, as they stood at that ``step``.
+
+    ``parts`` has the rows of the table (with its key) and the ``step``, from 1, that adds
+    them; step 0 is what was there before.  A day is given at the first step that names its
+    district and finds it a burst by the rule of ``burst_baseline`` and ``flag_bursts``.
+    A task replays one district from its counts per day and step.
+    """
+    named = parts.where("step > 0").select("district", "step").distinct()
+    first = parts.join(named.select("district").distinct(), "district", "left_semi")
+    first = first.groupBy("date", "pincode", *DISTRICT).agg(F.min("step").alias("step"))
+    counts = first.groupBy("date", *DISTRICT, "step").agg(F.count(F.lit(1)).alias("codes"))
+    events = counts.unionByName(named, allowMissingColumns=True)
+    schema = "date date, state string, district string, total_updates long, rolling_avg double, update_spike double, step int"
+    bursts = events.groupBy("district").applyInPandas(lambda pdf: _replay(pdf, float(factor), rows), schema)
+    return bursts.withColumn("issue_type", F.lit("Excessive Corrections"))
+
+
 def district_counts(
     clean: DataFrame, measures: Sequence[str], total_name: str, drop_null_places: bool = True
 ) -> DataFrame:

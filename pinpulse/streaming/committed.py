@@ -48,9 +48,13 @@ class CommittedTables:
         """The rows of the given complete appends; no other file is read."""
         return self.spark.read.parquet(f"{self.path}/{name}").where(F.col("append_id").isin(ids)).drop("append_id")
 
-    def read(self, name: str, appends: DataFrame | None = None) -> DataFrame | None:
-        """The rows of all complete appends, or of those in ``appends``; None before the first."""
+    def read(self, name: str, appends: DataFrame | None = None, with_id: bool = False) -> DataFrame | None:
+        """The rows of all complete appends, or of those in ``appends``; None before the first.
+
+        ``with_id`` keeps the id of each row's append, ``append_id``.
+        """
         log = self.appends() if appends is None else appends
         if log is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/{name}").join(log.select("append_id"), "append_id", "left_semi").drop("append_id")
+        rows = self.spark.read.parquet(f"{self.path}/{name}").join(log.select("append_id"), "append_id", "left_semi")
+        return rows if with_id else rows.drop("append_id")

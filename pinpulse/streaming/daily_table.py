@@ -61,13 +61,20 @@ class DailyTable:
         if self._snapshot_due():
             self.take_snapshot()
 
-    def _latest_snapshot(self, as_of: str | None = None):
-        """Id, rows and number of merges of the newest snapshot without files delivered after ``as_of``."""
+    def _latest_snapshot(self, as_of: str | None = None, without: DataFrame | None = None):
+        """Id, rows and number of merges of the newest snapshot without files delivered after ``as_of``.
+
+        It also has none of the files named in ``without``.
+        """
         about = self.snapshots.read("about")
         if about is None:
             return None
         if as_of is not None:
             about = about.where(F.col("last_delivery") <= F.lit(as_of).cast("timestamp_ntz"))
+        if without is not None:
+            merges = self.tables.read("files", with_id=True).join(without, "file_name", "left_semi")
+            merges = merges.select(F.col("append_id").alias("merge_id"))
+            about = about.join(self.snapshots.read("covered").join(merges, "merge_id", "left_semi"), "snapshot", "left_anti")
         return about.orderBy(F.desc("merges"), "snapshot").first()
 
     def _sums_since(self, snapshot) -> DataFrame:
@@ -119,6 +126,22 @@ class DailyTable:
         held = self.snapshots.read("totals").where(F.col("snapshot") == snapshot["snapshot"])
         return held.select(columns).unionByName(sums.select(columns))
 
+    def read_steps(self, steps: DataFrame) -> DataFrame:
+        """Rows that add up to the table, each with the ``step`` that added it.
+
+        ``steps`` numbers merged files (``file_name, step``, from 1).  Everything else in
+        the table has step 0, so the rows up to a step add up to the table as it stood
+        when the files up to that one had been merged.
+        """
+        columns = [*DAILY_KEY, *FEED_MEASURES[self.feed]]
+        snapshot = self._latest_snapshot(without=steps.select("file_name"))
+        sums = self.tables.read("sums") if snapshot is None else self._sums_since(snapshot)
+        rows = sums.join(F.broadcast(steps), "file_name", "left").select(*columns, F.coalesce("step", F.lit(0)).alias("step"))
+        if snapshot is None:
+            return rows
+        held = self.snapshots.read("totals").where(F.col("snapshot") == snapshot["snapshot"])
+        return rows.unionByName(held.select(*columns, F.lit(0).alias("step")))
+
     def read(self, as_of=None) -> DataFrame:
         """The daily table, or the table as it stood at ``as_of``.
 
