@@ -4,8 +4,8 @@ Whole-table quantiles are not defined on an unbounded stream, so the model
 and its three cut points (the 97th percentile of all confidences and the
 flagged rows' 50th and 75th) are fitted once on the history and frozen.
 Each landed delivery's days then get their baselines from the last 29 rows
-of their postal code in the daily table as it stood after that delivery, are scored with the frozen forest,
-and are labelled and tiered with the frozen cuts.
+of their postal code in the daily table as it stood after that delivery (see
+``replay``), are scored with the frozen forest, and are labelled and tiered with the frozen cuts.
 """
 
 from __future__ import annotations
@@ -13,18 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinpulse.config import BASE_FOREST, DAILY_KEY, FEED_MEASURES
+from pinpulse.config import BASE_FOREST
 from pinpulse.functions.parsing import parse_day
 from pinpulse.functions.rules import fraud_type_base, risk_level
 from pinpulse.operators import features as FT
 from pinpulse.operators import forest as FF
 from pinpulse.operators.anomalies import run_detector
-from pinpulse.operators.cleaning import with_total
 from pinpulse.session import durable
 from pinpulse.sources.models import FrozenDetector
 from pinpulse.streaming.committed import CommittedTables
 from pinpulse.streaming.daily_table import DailyTable
 from pinpulse.streaming.ingest import delivery_steps
+from pinpulse.streaming.replay import days_after
 
 
 def freeze(history: DataFrame) -> FrozenDetector:
@@ -33,18 +33,9 @@ def freeze(history: DataFrame) -> FrozenDetector:
     return FrozenDetector(run.model, run.cut, run.cut_high, run.cut_critical)
 
 
-def score_days(daily: DataFrame, new_keys: DataFrame, model: FrozenDetector, versions: tuple[str, ...] = ()) -> DataFrame:
-    """Score the days in ``new_keys`` with features computed over ``daily``.
-
-    Only the postal codes of the new days are aggregated back from the
-    daily table (the semi join on the code is pushed below the sum), and
-    each day's baselines use at most its 29 preceding rows.  ``versions`` names
-    columns of both inputs that tell several states of the table apart.
-    """
-    codes = new_keys.select(*versions, "pincode").distinct()
-    feats = FT.enrolment_features(daily.join(codes, [*versions, "pincode"], "left_semi"), versions)
-    days = [*versions, *DAILY_KEY]
-    fresh = feats.join(new_keys.select(*days).distinct(), days, "left_semi")
+def score_days(days: DataFrame, model: FrozenDetector, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score, label and tier days that have their baselines; the columns in ``keep`` stay."""
+    fresh = FT.base_features(days, keep)
     scored = FF.score(fresh, model.forest)
     cut = F.lit(model.cut).cast("double")
     flag = F.col("anomaly_confidence") > cut
@@ -57,14 +48,6 @@ def score_days(daily: DataFrame, new_keys: DataFrame, model: FrozenDetector, ver
     )
 
 
-def tables_after(table: DailyTable, steps: DataFrame, codes: DataFrame) -> DataFrame:
-    """The daily table as it stood after each ``step``, for the postal codes that ``codes`` names for it."""
-    rows = table.read_steps(steps).withColumnRenamed("step", "since").join(codes, "pincode").where("since <= step")
-    measures = FEED_MEASURES[table.feed]
-    sums = rows.groupBy("step", *DAILY_KEY).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    return with_total(sums, table.feed)
-
-
 def scoring_step(table: DailyTable, model: FrozenDetector, scores: CommittedTables, files: DataFrame):
     """A micro-batch step: add the scored loadable days of its deliveries to the table ``days``.
 
@@ -81,8 +64,7 @@ def scoring_step(table: DailyTable, model: FrozenDetector, scores: CommittedTabl
             F.col("date").isNotNull()
         )
         new_keys = durable(new_keys.distinct())
-        daily = tables_after(table, steps, new_keys.select("step", "pincode").distinct())
-        out = score_days(daily, new_keys, model, ("step",))
+        out = score_days(days_after(table.read_steps(steps), new_keys), model, ("step",))
         numbered = out.withColumn("scored_in_batch", F.col("step") + F.lit(first - 1)).drop("step")
         scores.append(label=str(batch_id), days=numbered, deliveries=steps.select("file_name"))
 
