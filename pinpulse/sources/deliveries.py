@@ -14,8 +14,11 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,20 +41,26 @@ def parse_file(content: bytes) -> tuple[list[str], list[list[str]]]:
     names = [n.strip().lower() for n in rows[0]]
     if any(len(r) > len(names) for r in rows):
         raise ValueError("a line is longer than the header")
-    return names, [r + [""] * (len(names) - len(r)) for r in rows[1:]]
+    return names, [r if len(r) == len(names) else r + [""] * (len(names) - len(r)) for r in rows[1:]]
+
+
+def _text(cells: list[str] | tuple[str, ...]) -> pa.Array:
+    """The cells as text, with null for an empty one."""
+    text = pa.array(cells, pa.string())
+    return pc.if_else(pc.equal(text, ""), pa.scalar(None, pa.string()), text)
 
 
 def _batch(file_name: str, names: list[str], rows: list[list[str]]) -> pa.RecordBatch:
     """The lines of one file in the stored layout; of columns with the same name, the first counts."""
     n, first = len(rows), {name: i for i, name in reversed(list(enumerate(names)))}
-    more = {name: i for name, i in first.items() if name not in PLACE_COLUMNS}
+    more, columns = {name: i for name, i in first.items() if name not in PLACE_COLUMNS}, list(zip(*rows))
     cells = pa.MapArray.from_arrays(
-        pa.array(range(0, n * len(more) + 1, len(more)) if more else [0] * (n + 1), pa.int32()),
-        pa.array([*more] * n, pa.string()),
-        pa.array([r[i] or None for r in rows for i in more.values()], pa.string()),
+        pa.array(np.arange(n + 1, dtype=np.int32) * len(more)),
+        pa.array([*more], pa.string()).take(pa.array(np.tile(np.arange(len(more)), n))),
+        _text(list(chain.from_iterable(zip(*[columns[i] for i in more.values()])))),
     )
-    places = [pa.array([r[first[c]] or None for r in rows] if c in first else [None] * n, pa.string()) for c in PLACE_COLUMNS]
-    constant = [pa.array([v] * n, t) for v, t in (("line", pa.string()), (file_name, pa.string()), (None, pa.string()), (None, pa.int64()))]
+    places = [_text(columns[first[c]]) if c in first else pa.nulls(n, pa.string()) for c in PLACE_COLUMNS]
+    constant = [pa.repeat("line", n), pa.repeat(file_name, n), pa.nulls(n, pa.string()), pa.nulls(n, pa.int64())]
     return pa.RecordBatch.from_arrays([*constant[:2], *places, cells, *constant[2:]], [c.split()[0] for c in STORED.split(", ")])
 
 
