@@ -58,6 +58,55 @@ def test_path_lengths_of_large_trees_are_those_of_the_plain_kernel(monkeypatch,
     assert np.array_equal(itree.path_lengths(np.ascontiguousarray(X.T), ins, 42, 3, depth_limit(int(ins.sum()))), want)
 
 
+def test_rows_are_sorted_by_exact_values():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3, 5000))
+    x[1] = np.round(x[1], 1)
+    x[2] = 1.0 + rng.integers(0, 900, size=5000) * 2.0**-52  # values that differ in their last bits only
+    order = itree.sorted_rows(x)
+    for column, rows in zip(x, order):
+        assert np.array_equal(column[rows], np.sort(column))
+        assert np.array_equal(np.sort(rows), np.arange(5000))
+
+
+class CountedReads(np.ndarray):
+    """An array that adds up how many of its values are picked out."""
+
+    read = 0
+
+    def __getitem__(self, key):
+        got = super().__getitem__(key)
+        CountedReads.read += np.size(got)
+        return got
+
+
+@pytest.mark.parametrize("shape", ["long tail", "even", "discrete"])
+def test_sorted_inputs_give_the_same_path_lengths(monkeypatch, shape):
+    monkeypatch.setattr(itree, "GROUP_ROWS", 100)
+    rng = np.random.default_rng(8)
+    x = rng.random((5, 9000)) if shape == "even" else rng.lognormal(sigma=3.0, size=(5, 9000))
+    if shape == "discrete":
+        x = np.minimum(np.floor(x), 3.0)
+        x[3:] = 1.0
+    order = itree.sorted_rows(x)
+    for tree in range(4):
+        ins = rng.random(9000) < 0.8
+        want, _ = grow_and_route(np.ascontiguousarray(x.T), ins, 42, tree, depth_limit(int(ins.sum())))
+        assert np.array_equal(itree.path_lengths(x, ins, 42, tree, depth_limit(int(ins.sum())), order=order), want)
+
+
+def test_parting_few_rows_from_many_reads_only_the_few():
+    x = np.random.default_rng(9).lognormal(sigma=3.0, size=(5, 200_000))
+    ins = np.ones(200_000, dtype=bool)
+    reads = []
+    for order in (None, itree.sorted_rows(x)):
+        CountedReads.read = 0
+        plen = itree.path_lengths(x.view(CountedReads), ins, 42, 1, 12, order=order)
+        reads.append((CountedReads.read, np.asarray(plen)))
+    assert np.array_equal(reads[0][1], reads[1][1])
+    assert reads[1][0] * 4 < reads[0][0]
+
+
 def test_tasks_return_scores_by_block_not_by_row():
     h0 = np.arange(1000, dtype=np.int64)
     x = np.random.default_rng(4).normal(size=(3, 1000))
